@@ -16,13 +16,19 @@ from geoscope.sources.tables import query_terms as _query_terms
 from geoscope.sources.tables import read_stop_words as _read_stop_words
 from geoscope.sources.tables import read_table
 from geoscope.streaming import jobs as streams
-from geoscope.streaming.sources import lines_stream, new_work_dir, posts_stream, queries_stream
+from geoscope.sources.workdir import new_work_dir
+from geoscope.streaming.sources import lines_stream, posts_stream, queries_stream
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "geoposts")
 
 
+def _text_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts for jobs whose per-row work (tokenising, encoding) dominates: spread when read as few splits."""
+    return read_table(spark, data_dir, "geoposts", spread=True)
+
+
 def _stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stop_words")
 
@@ -42,7 +48,7 @@ def _path(data_dir: str, name: str) -> str:
 # ---- corpus and country reports --------------------------------------------------------------
 
 def corpus_profile(spark, data_dir):
-    return reports.corpus_profile(_posts(spark, data_dir))
+    return reports.corpus_profile(_text_posts(spark, data_dir))
 
 
 def sql_profile(spark, data_dir):
@@ -50,11 +56,11 @@ def sql_profile(spark, data_dir):
 
 
 def profile_lines(spark, data_dir):
-    return reports.profile_lines(_posts(spark, data_dir))
+    return reports.profile_lines(_text_posts(spark, data_dir))
 
 
 def country_profile(spark, data_dir):
-    return reports.country_profile(_posts(spark, data_dir))
+    return reports.country_profile(_text_posts(spark, data_dir))
 
 
 def posts_by_country(spark, data_dir):
@@ -98,7 +104,7 @@ def place_namesakes(spark, data_dir):
 
 
 def text_stats_by_language(spark, data_dir):
-    return reports.text_stats_by_language(_posts(spark, data_dir))
+    return reports.text_stats_by_language(_text_posts(spark, data_dir))
 
 
 def post_text_metrics(spark, data_dir):
@@ -156,43 +162,43 @@ def duplicate_summary(spark, data_dir):
 # ---- words --------------------------------------------------------------------------------------
 
 def top_terms(spark, data_dir):
-    return words.top_terms(_posts(spark, data_dir), _stops(spark, data_dir))
+    return words.top_terms(_text_posts(spark, data_dir), _stops(spark, data_dir))
 
 
 def top_city_terms(spark, data_dir):
-    return words.top_city_terms(_posts(spark, data_dir), _stops(spark, data_dir))
+    return words.top_city_terms(_text_posts(spark, data_dir), _stops(spark, data_dir))
 
 
 def top_city_terms_lowercase(spark, data_dir):
-    return words.top_city_terms(_posts(spark, data_dir), _stops(spark, data_dir), lower=True)
+    return words.top_city_terms(_text_posts(spark, data_dir), _stops(spark, data_dir), lower=True)
 
 
 def city_term_lines(spark, data_dir):
-    return words.city_term_lines(words.top_city_terms(_posts(spark, data_dir), _stops(spark, data_dir)))
+    return words.city_term_lines(words.top_city_terms(_text_posts(spark, data_dir), _stops(spark, data_dir)))
 
 
 def top_terms_by_country(spark, data_dir):
-    return words.top_terms_by_country(_posts(spark, data_dir), _stops(spark, data_dir))
+    return words.top_terms_by_country(_text_posts(spark, data_dir), _stops(spark, data_dir))
 
 
 def top_terms_per_city(spark, data_dir):
-    return words.top_terms_per_city(_posts(spark, data_dir), _stops(spark, data_dir))
+    return words.top_terms_per_city(_text_posts(spark, data_dir), _stops(spark, data_dir))
 
 
 def city_term_frequencies(spark, data_dir):
-    return words.city_term_frequencies(_posts(spark, data_dir), _stops(spark, data_dir))
+    return words.city_term_frequencies(_text_posts(spark, data_dir), _stops(spark, data_dir))
 
 
 def term_frequencies(spark, data_dir):
-    return words.term_frequencies(_posts(spark, data_dir), _stops(spark, data_dir))
+    return words.term_frequencies(_text_posts(spark, data_dir), _stops(spark, data_dir))
 
 
 def vocabulary_by_country(spark, data_dir):
-    return words.vocabulary_by_country(_posts(spark, data_dir), _stops(spark, data_dir))
+    return words.vocabulary_by_country(_text_posts(spark, data_dir), _stops(spark, data_dir))
 
 
 def term_document_frequency(spark, data_dir):
-    return words.term_document_frequency(_posts(spark, data_dir))
+    return words.term_document_frequency(_text_posts(spark, data_dir))
 
 
 def post_terms(spark, data_dir):
@@ -206,35 +212,35 @@ def read_stop_words(spark, data_dir):
 # ---- classifier ---------------------------------------------------------------------------------
 
 def classify_place(spark, data_dir):
-    return classifier.classify_place(_posts(spark, data_dir), _queries(spark, data_dir))
+    return classifier.classify_place(_text_posts(spark, data_dir), _queries(spark, data_dir))
 
 
 def classify_place_lowercase_query(spark, data_dir):
-    return classifier.classify_place(_posts(spark, data_dir), _queries(spark, data_dir), lowercase_query=True)
+    return classifier.classify_place(_text_posts(spark, data_dir), _queries(spark, data_dir), lowercase_query=True)
 
 
 def classify_country(spark, data_dir):
-    return classifier.classify_country(_posts(spark, data_dir), _queries(spark, data_dir))
+    return classifier.classify_country(_text_posts(spark, data_dir), _queries(spark, data_dir))
 
 
 def classify_us_city(spark, data_dir):
-    return classifier.classify_us_city(_posts(spark, data_dir), _queries(spark, data_dir))
+    return classifier.classify_us_city(_text_posts(spark, data_dir), _queries(spark, data_dir))
 
 
 def place_scores(spark, data_dir):
-    return classifier.place_scores(_posts(spark, data_dir), _queries(spark, data_dir))
+    return classifier.place_scores(_text_posts(spark, data_dir), _queries(spark, data_dir))
 
 
 def best_score(spark, data_dir):
-    return classifier.best_score(_posts(spark, data_dir), _queries(spark, data_dir))
+    return classifier.best_score(_text_posts(spark, data_dir), _queries(spark, data_dir))
 
 
 def matched_query_terms(spark, data_dir):
-    return classifier.matched_query_terms(_posts(spark, data_dir), _queries(spark, data_dir))
+    return classifier.matched_query_terms(_text_posts(spark, data_dir), _queries(spark, data_dir))
 
 
 def query_vocabulary_coverage(spark, data_dir):
-    return classifier.query_vocabulary_coverage(_posts(spark, data_dir), _queries(spark, data_dir))
+    return classifier.query_vocabulary_coverage(_text_posts(spark, data_dir), _queries(spark, data_dir))
 
 
 def query_terms(spark, data_dir):
@@ -246,7 +252,7 @@ def place_priors(spark, data_dir):
 
 
 def place_term_doc_freq(spark, data_dir):
-    return classifier.class_doc_freq(_posts(spark, data_dir))
+    return classifier.class_doc_freq(_text_posts(spark, data_dir))
 
 
 def prediction_lines(spark, data_dir):
@@ -254,7 +260,7 @@ def prediction_lines(spark, data_dir):
 
 
 def place_classifier_evaluation(spark, data_dir):
-    return classifier.place_classifier_evaluation(_posts(spark, data_dir))
+    return classifier.place_classifier_evaluation(_text_posts(spark, data_dir))
 
 
 # ---- feed ingest ----------------------------------------------------------------------------------
@@ -296,7 +302,7 @@ def incremental_posts_by_country(spark, data_dir):
 # ---- sketches -----------------------------------------------------------------------------------
 
 def approx_corpus_profile(spark, data_dir):
-    return approx.approx_corpus_profile(_posts(spark, data_dir))
+    return approx.approx_corpus_profile(_text_posts(spark, data_dir))
 
 
 def approx_distinct_users_by_country(spark, data_dir):
@@ -304,7 +310,7 @@ def approx_distinct_users_by_country(spark, data_dir):
 
 
 def approx_top_terms(spark, data_dir):
-    return approx.approx_top_terms(_posts(spark, data_dir), _stops(spark, data_dir))
+    return approx.approx_top_terms(_text_posts(spark, data_dir), _stops(spark, data_dir))
 
 
 def approx_city_ranking(spark, data_dir):

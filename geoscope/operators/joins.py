@@ -20,6 +20,22 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return F.broadcast(small) if n <= max_rows else small
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes for stored tables); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """True when ``df``'s estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    This is the planner's own broadcast test, evaluated up front so a caller
+    can also choose where to place the join.  Use it on stored tables, whose
+    estimate comes from their file sizes.
+    """
+    threshold = int(str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")).rstrip("b"))
+    return 0 < threshold and estimated_bytes(df) <= threshold
+
+
 def remove_stop_words(terms: DataFrame, stop_words: DataFrame, term_col: str = "term",
                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Drops tokens equal to a stop entry, exactly and case-sensitively (keeps repeats)."""

@@ -3,13 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoscope.functions.text import tokenize, lowercase
+from geoscope.functions.text import lowercase, tokenize
 from geoscope.operators.ranking import count_over
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spreads an input read as fewer splits than the session has task slots.
+
+    A small file stored as one row group is read by one task, which then
+    does all the per-row work (tokenising, encoding) alone.  Such an input is
+    dealt round-robin to ``defaultParallelism`` partitions; Catalyst still
+    pushes filters and column pruning below the exchange.  Inputs with at
+    least that many splits, as any large table has, are returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    n = df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
+    return df.repartition(slots) if n < slots else df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The Parquet table ``<data_dir>/<name>.parquet`` (spread when it has few splits)."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_input(df) if spread else df
 
 
 def read_stop_words(stop_words: DataFrame, term_col: str = "term") -> DataFrame:

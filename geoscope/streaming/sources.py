@@ -1,11 +1,10 @@
-"""Streaming sources over folders of Parquet files, and the work folder of a job."""
-
-import uuid
+"""Streaming sources over folders of Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from geoscope.schema import POST_SCHEMA, QUERY_SCHEMA
+from geoscope.sources.workdir import checkpoint_root, new_work_dir
 
 LINES_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
@@ -46,16 +45,4 @@ def queries_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return parquet_stream(spark, path, QUERY_SCHEMA, max_files_per_trigger)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared folder for their state")
-    return root.rstrip("/")
-
-
-def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/geoscope/{job}/{uuid.uuid4().hex}"
+__all__ = ["checkpoint_root", "lines_stream", "new_work_dir", "parquet_stream", "posts_stream", "queries_stream"]
