@@ -1,6 +1,22 @@
 """Reusable DataFrame operators: rankings, joins and the term pipeline."""
 
-from geoscope.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, remove_stop_words
+from geoscope.operators.joins import (
+    BROADCAST_MAX_ROWS,
+    bounded_broadcast,
+    estimated_bytes,
+    fits_broadcast,
+    remove_stop_words,
+)
+from geoscope.operators.posts import (
+    count_by_key,
+    count_by_keys,
+    distinct_values,
+    filter_country,
+    filter_country_place_type,
+    having_count,
+    keep_places,
+    ratio,
+)
 from geoscope.operators.ranking import (
     best_with_ties,
     count_over,
@@ -19,6 +35,16 @@ from geoscope.operators.terms import (
 
 __all__ = [
     "BROADCAST_MAX_ROWS",
+    "count_by_key",
+    "count_by_keys",
+    "distinct_values",
+    "estimated_bytes",
+    "filter_country",
+    "filter_country_place_type",
+    "fits_broadcast",
+    "having_count",
+    "keep_places",
+    "ratio",
     "best_with_ties",
     "bounded_broadcast",
     "count_over",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geoscope.functions.clock import local_hour
 from geoscope.functions.text import code_point_length, token_count, utf16_length
+from geoscope.operators.posts import filter_country_place_type, having_count
 from geoscope.operators.ranking import with_position
 from geoscope.sources.sinks import register_view, write_lines, write_tsv
 
@@ -132,7 +133,7 @@ def country_centroids(posts: DataFrame, more_than: int = 10) -> DataFrame:
         F.avg("longitude").alias("longitude"),
         F.count(F.lit(1)).alias("_n"),
     )
-    return agg.filter(F.col("_n") > more_than).drop("_n")
+    return having_count(agg, "_n", more_than).drop("_n")
 
 
 def write_country_centroids(result: DataFrame, path: str) -> None:
@@ -146,7 +147,7 @@ def place_centroids(posts: DataFrame, more_than: int = 10) -> DataFrame:
         F.avg("latitude").alias("latitude"),
         F.avg("longitude").alias("longitude"),
     )
-    return agg.filter(F.col("n_posts") > more_than)
+    return having_count(agg, "n_posts", more_than)
 
 
 def local_hour_histogram(posts: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def write_local_hour_histogram(result: DataFrame, path: str) -> None:
 
 def us_cities(posts: DataFrame, country: str = "US", place_type: str = "city") -> DataFrame:
     """Rows whose country code and place type equal the given values exactly."""
-    return posts.filter((F.col("country_code") == country) & (F.col("place_type") == place_type))
+    return filter_country_place_type(posts, country, place_type)
 
 
 def city_counts(posts: DataFrame, country: str = "US", place_type: str = "city") -> DataFrame:

@@ -10,7 +10,8 @@ neither sorts the full count table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoscope.operators.ranking import MAX_TOP_K, top_k, top_k_per_group, with_position
+from geoscope.operators.posts import keep_places
+from geoscope.operators.ranking import MAX_TOP_K, top_k, top_k_per_group
 from geoscope.operators.terms import document_terms, explode_terms, report_terms, term_counts
 from geoscope.plans.reports import city_counts, us_cities
 from geoscope.sources.sinks import guard_text, write_lines, write_tsv
@@ -76,8 +77,7 @@ def top_city_terms(posts: DataFrame, stop_words: DataFrame, country: str = "US",
         raise ValueError(f"n_cities must be at most {MAX_TOP_K}")
     counts = city_counts(posts, country, place_type)
     best = counts.orderBy(F.desc("n_posts"), F.desc("place_name")).limit(n_cities)
-    cities = us_cities(posts, country, place_type).join(F.broadcast(best.select("place_name")), "place_name",
-                                                        "left_semi")
+    cities = keep_places(us_cities(posts, country, place_type), best, n_cities)
     terms = term_counts(report_terms(cities, stop_words, keys=["place_name"], lower=lower, min_len=min_len),
                         keys=["place_name"])
     ranked = top_k_per_group(terms, ["place_name"], "n", "term", k)

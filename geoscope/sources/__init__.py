@@ -7,7 +7,10 @@ from geoscope.sources.feed import (
     ingest_post_lines,
     quarantine_post_lines,
     read_ingested_posts,
+    read_lines,
+    read_posts,
     read_posts_strict,
+    split_fields,
     read_quarantine,
     write_ingest,
 )
@@ -31,7 +34,10 @@ __all__ = [
     "quarantine_post_lines",
     "query_terms",
     "read_ingested_posts",
+    "read_lines",
+    "read_posts",
     "read_posts_strict",
+    "split_fields",
     "read_quarantine",
     "read_stop_words",
     "read_stop_words_text",

@@ -175,3 +175,14 @@ def test_evaluation_runs(spark, mini):
     row = classifier.place_classifier_evaluation(mini.union(mini).union(mini), n_folds=2).first()
     assert row.n_test + row.n_train == 24
     assert 0.0 <= row.accuracy <= 1.0 and row.n_answered <= row.n_test
+
+
+def test_likelihoods_and_ranking(spark, mini):
+    model = classifier.fit(mini)
+    lik = {(r.place_name, r.term): r.likelihood for r in classifier.term_likelihoods(model).collect()}
+    assert lik[("Austin, TX", "coffee")] == 1.0 and lik[("Austin, TX", "day")] == 0.5
+    queries = spark.createDataFrame(MINI_QUERIES, "query_id long, text string")
+    ranked = classifier.rank_classes(classifier.place_scores(mini, queries)).collect()
+    q3 = [r.place_name for r in ranked if r.query_id == 3]
+    assert q3 == ["Austin, TX", "Boston, MA", "Texas, USA"]
+    assert [r.query_id for r in ranked] == sorted(r.query_id for r in ranked)

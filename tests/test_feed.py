@@ -109,3 +109,16 @@ def test_global_view(spark, mini):
     name = sinks.register_view(mini, "tweets_test")
     assert name == "global_temp.tweets_test"
     assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == 8
+
+
+def test_read_posts_from_text_file(spark, scratch):
+    path = f"{scratch}/feed.tsv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(GOOD + "\n" + GOOD + "\textra\n" + GOOD.replace("30.25", "x") + "\n\n")
+    assert feed.read_posts(spark, path, on_error="drop").count() == 2
+    with pytest.raises(PySparkException):
+        feed.read_posts(spark, path, on_error="fail").collect()
+    with pytest.raises(ValueError):
+        feed.read_posts(spark, path, on_error="ignore")
+    fields = feed.read_lines(spark, path).select(feed.split_fields("value").alias("f")).collect()
+    assert [len(r.f) for r in fields] == [13, 14, 13, 1]

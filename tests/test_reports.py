@@ -136,3 +136,18 @@ def test_results_ignore_partitioning(mini):
     many = sorted(tuple(r) for r in reports.country_profile(mini.repartition(7)).collect())
     assert one == many and len(one) == 3
     assert reports.local_hour_histogram(mini).agg(F.sum("n_posts")).first()[0] == 8
+
+
+def test_named_post_operators(spark, mini):
+    from geoscope.operators import posts as ops
+
+    assert ops.filter_country(mini, "US").count() == 6
+    assert ops.filter_country_place_type(mini, "US", "city").count() == 5
+    counts = {r.language: r.n for r in ops.count_by_key(mini, "language").collect()}
+    assert counts == {"en": 6, "es": 1, "no": 1}
+    pairs = ops.count_by_keys(mini, ["country_code", "place_type"]).collect()
+    assert len(pairs) == 4
+    assert ops.having_count(ops.count_by_key(mini, "country_name"), "n", 1).count() == 1
+    assert ops.distinct_values(mini, "username").count() == 6
+    top = mini.select("place_name").distinct().orderBy("place_name").limit(2)
+    assert ops.keep_places(mini, top, 2).count() == 4
