@@ -17,6 +17,7 @@ from geoscope.functions.text import (
     token_count,
     tokenize,
     utf16_length,
+    utf16_length_at_least,
 )
 
 __all__ = [
@@ -39,4 +40,5 @@ __all__ = [
     "token_count",
     "tokenize",
     "utf16_length",
+    "utf16_length_at_least",
 ]

@@ -32,8 +32,25 @@ def token_count(text) -> Column:
 
 
 def utf16_length(text) -> Column:
-    """Length in UTF-16 code units: a character outside the BMP counts 2."""
-    return (F.octet_length(F.encode(_col(text), "UTF-16BE")) / 2).cast("long")
+    """Length in UTF-16 code units: a character outside the BMP counts 2.
+
+    ASCII text (as many bytes as characters) takes a fast path; other text
+    is measured by its UTF-16 encoding.
+    """
+    t = _col(text)
+    chars = F.length(t)
+    return F.when(F.octet_length(t) == chars, chars).otherwise(
+        (F.octet_length(F.encode(t, "UTF-16BE")) / 2).cast("long")).cast("long")
+
+
+def utf16_length_at_least(text, n: int) -> Column:
+    """True when the UTF-16 length of ``text`` is at least ``n``.
+
+    Code points never outnumber UTF-16 units, so the cheap code-point length
+    decides most tokens; only shorter ones are encoded.
+    """
+    t = _col(text)
+    return F.when(F.length(t) >= n, F.lit(True)).otherwise(utf16_length(t) >= n)
 
 
 def code_point_length(text) -> Column:

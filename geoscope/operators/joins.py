@@ -38,6 +38,9 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def remove_stop_words(terms: DataFrame, stop_words: DataFrame, term_col: str = "term",
                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Drops tokens equal to a stop entry, exactly and case-sensitively (keeps repeats)."""
-    stops = stop_words.select(F.col("term").alias(term_col)).filter(F.col(term_col).isNotNull()).distinct()
+    """Drops tokens equal to a stop entry, exactly and case-sensitively (keeps repeats).
+
+    Repeated stop entries change nothing in an anti join, so the list is not deduplicated.
+    """
+    stops = stop_words.select(F.col("term").alias(term_col)).filter(F.col(term_col).isNotNull())
     return terms.join(bounded_broadcast(stops, max_rows), term_col, "left_anti")

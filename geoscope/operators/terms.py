@@ -9,7 +9,7 @@ term or a hot city is pre-aggregated before the shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoscope.functions.text import lowercase, tokenize, utf16_length
+from geoscope.functions.text import lowercase, tokenize, utf16_length_at_least
 from geoscope.operators.joins import remove_stop_words
 
 
@@ -24,7 +24,7 @@ def explode_terms(posts: DataFrame, keys=(), text_col: str = "tweet_text", lower
 
 def filter_terms(terms: DataFrame, stop_words: DataFrame | None, min_len: int = 2) -> DataFrame:
     """Keeps tokens of at least ``min_len`` UTF-16 units that are not stop entries."""
-    kept = terms.filter(utf16_length(F.col("term")) >= min_len) if min_len > 0 else terms
+    kept = terms.filter(utf16_length_at_least(F.col("term"), min_len)) if min_len > 0 else terms
     return remove_stop_words(kept, stop_words) if stop_words is not None else kept
 
 

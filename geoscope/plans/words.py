@@ -10,7 +10,6 @@ neither sorts the full count table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoscope.operators.posts import keep_places
 from geoscope.operators.ranking import MAX_TOP_K, top_k, top_k_per_group
 from geoscope.operators.terms import document_terms, explode_terms, report_terms, term_counts
 from geoscope.plans.reports import city_counts, us_cities
@@ -68,20 +67,24 @@ def top_city_terms(posts: DataFrame, stop_words: DataFrame, country: str = "US",
                    n_cities: int = 5, k: int = 10, min_len: int = 2, lower: bool = False) -> DataFrame:
     """The busiest cities, each with its post count and its k commonest words.
 
-    Cities are the ``n_cities`` greatest ``(n_posts, place_name)`` pairs.  Only
-    their posts are tokenised: a broadcast semi join against that bounded list
-    (at most ``n_cities`` rows) cuts the posts before the explode.  A city with
-    no surviving word keeps one row with null rank, term and n.
+    Cities are the ``n_cities`` greatest ``(n_posts, place_name)`` pairs.  That
+    list is bounded by construction, so it is computed first (one small job)
+    and only those cities' posts are tokenised: their names become an ``IN``
+    filter that reaches the Parquet scan.  A city with no surviving word
+    keeps one row with null rank, term and n.
     """
     if n_cities > MAX_TOP_K:
         raise ValueError(f"n_cities must be at most {MAX_TOP_K}")
-    counts = city_counts(posts, country, place_type)
-    best = counts.orderBy(F.desc("n_posts"), F.desc("place_name")).limit(n_cities)
-    cities = keep_places(us_cities(posts, country, place_type), best, n_cities)
+    spark = posts.sparkSession
+    best = (city_counts(posts, country, place_type).orderBy(F.desc("n_posts"), F.desc("place_name"))
+            .limit(n_cities).collect())
+    names = [r.place_name for r in best]
+    cities = us_cities(posts, country, place_type).filter(F.col("place_name").isin(names))
     terms = term_counts(report_terms(cities, stop_words, keys=["place_name"], lower=lower, min_len=min_len),
                         keys=["place_name"])
     ranked = top_k_per_group(terms, ["place_name"], "n", "term", k)
-    return (F.broadcast(best).join(ranked, "place_name", "left")
+    listed = spark.createDataFrame([(r.place_name, r.n_posts) for r in best], "place_name string, n_posts long")
+    return (F.broadcast(listed).join(ranked, "place_name", "left")
             .select("place_name", "n_posts", F.col("rank").cast("int").alias("rank"), "term", "n"))
 
 

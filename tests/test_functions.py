@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from geoscope.functions import (
     calendar_date, code_point_length, iso_weekday, local_hour, parse_double, parse_int, parse_long,
-    token_count, tokenize, utf16_length,
+    token_count, tokenize, utf16_length, utf16_length_at_least,
 )
 
 EMOJI = "\U0001F600"
@@ -22,8 +22,10 @@ EMOJI = "\U0001F600"
 def test_tokens_and_utf16_length(spark, text, tokens, units):
     row = spark.createDataFrame([(text,)], "s string").select(
         tokenize("s").alias("t"), token_count("s").alias("n"), utf16_length("s").alias("u"),
-        code_point_length("s").alias("cp")).first()
+        code_point_length("s").alias("cp"), utf16_length_at_least("s", 2).alias("two"),
+        utf16_length_at_least("s", 3).alias("three")).first()
     assert row.t == tokens
+    assert (row.two, row.three) == (units >= 2, units >= 3)
     assert row.n == len(tokens)
     assert row.u == units
 
