@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geoscope.operators.ranking import with_position
 from geoscope.operators.terms import report_terms
-from geoscope.plans.reports import _finish_profile, _text_sizes, us_cities
+from geoscope.plans.reports import PROFILE_DISTINCTS, PROFILE_METRICS, _additive_stats, us_cities
 
 # Relative standard deviation of the distinct-count sketches (1% keeps results well within 5%).
 DISTINCT_RSD = 0.01
@@ -25,22 +25,14 @@ def approx_top_items(col: Column, k: int, max_items: int = SKETCH_ITEMS) -> Colu
 
 
 def approx_corpus_profile(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """The corpus profile with sketched distinct counts; all other values exact."""
-    sized = _text_sizes(posts, "username", "country_name", "place_name", "language", "latitude", "longitude")
-    agg = sized.agg(
-        F.count(F.lit(1)).alias("n_posts"),
-        F.approx_count_distinct("username", rsd).alias("n_users"),
-        F.approx_count_distinct("country_name", rsd).alias("n_countries"),
-        F.approx_count_distinct("place_name", rsd).alias("n_places"),
-        F.approx_count_distinct("language", rsd).alias("n_languages"),
-        F.min("latitude").alias("min_lat"),
-        F.min("longitude").alias("min_lon"),
-        F.max("latitude").alias("max_lat"),
-        F.max("longitude").alias("max_lon"),
-        F.sum("_chars").alias("_sum_chars"),
-        F.sum("_words").alias("_sum_words"),
-    )
-    return _finish_profile(agg)
+    """The corpus profile with sketched distinct counts; all other values exact.
+
+    Everything is one global aggregation: the sketches are ordinary
+    aggregation buffers, so no per-distinct row copies are made.
+    """
+    additive = _additive_stats(posts)
+    sketches = posts.agg(*[F.approx_count_distinct(c, rsd).alias(name) for name, c in PROFILE_DISTINCTS.items()])
+    return additive.crossJoin(sketches).select(*PROFILE_METRICS)
 
 
 def approx_distinct_users_by_country(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -31,46 +31,51 @@ def _text_sizes(posts: DataFrame, *keep) -> DataFrame:
     return posts.select(*keep, utf16_length("tweet_text").alias("_chars"), token_count("tweet_text").alias("_words"))
 
 
-def _profile_aggs(with_countries: bool = True) -> list[Column]:
-    aggs = [
+def _additive_stats(posts: DataFrame, *keys) -> DataFrame:
+    """Rows, coordinate extremes and text totals: partial-aggregated sums and extremes."""
+    sized = _text_sizes(posts, *keys, "latitude", "longitude")
+    agg = sized.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_posts"),
-        F.count_distinct("username").alias("n_users"),
-    ]
-    if with_countries:
-        aggs.append(F.count_distinct("country_name").alias("n_countries"))
-    aggs += [
-        F.count_distinct("place_name").alias("n_places"),
-        F.count_distinct("language").alias("n_languages"),
         F.min("latitude").alias("min_lat"),
         F.min("longitude").alias("min_lon"),
         F.max("latitude").alias("max_lat"),
         F.max("longitude").alias("max_lon"),
         F.sum("_chars").alias("_sum_chars"),
         F.sum("_words").alias("_sum_words"),
-    ]
-    return aggs
-
-
-def _finish_profile(df: DataFrame, *keys) -> DataFrame:
+    )
     n = F.col("n_posts")
-    return df.select(
-        *keys,
-        *[c for c in df.columns if c not in keys and not c.startswith("_")],
+    return agg.select(
+        *keys, "n_posts", "min_lat", "min_lon", "max_lat", "max_lon",
         truncated_mean(F.coalesce(F.col("_sum_chars"), F.lit(0)), n).alias("avg_chars"),
         truncated_mean(F.coalesce(F.col("_sum_words"), F.lit(0)), n).alias("avg_words"),
     )
 
 
+def _distinct_counts(posts: DataFrame, columns: dict, *keys) -> DataFrame:
+    """Exact distinct non-null counts of several columns in one aggregation."""
+    return posts.groupBy(*keys).agg(*[F.count_distinct(c).alias(name) for name, c in columns.items()])
+
+
+PROFILE_DISTINCTS = {"n_users": "username", "n_countries": "country_name", "n_places": "place_name",
+                     "n_languages": "language"}
+
+
 def corpus_profile(posts: DataFrame) -> DataFrame:
-    """Eleven statistics of the whole corpus in one pass.
+    """Eleven statistics of the whole corpus.
 
     Exact distinct counts of users, countries, places and languages; the
     independent extremes of latitude and longitude; mean UTF-16 length and
     mean token count per post, truncated to integers.  Empty input gives zero
     counts and null extremes and means.
+
+    The additive statistics and the distinct counts are two aggregations
+    over disjoint columns, joined on their single rows: the multi-distinct
+    rewrite (one copy of each row per distinct column) then carries only the
+    four key columns, not the sums and extremes.
     """
-    sized = _text_sizes(posts, "username", "country_name", "place_name", "language", "latitude", "longitude")
-    return _finish_profile(sized.agg(*_profile_aggs()))
+    additive = _additive_stats(posts)
+    distinct = _distinct_counts(posts, PROFILE_DISTINCTS)
+    return additive.crossJoin(distinct).select(*PROFILE_METRICS)
 
 
 def profile_lines(posts: DataFrame) -> DataFrame:
@@ -89,9 +94,13 @@ def write_corpus_profile(posts: DataFrame, path: str) -> None:
 
 
 def country_profile(posts: DataFrame) -> DataFrame:
-    """The corpus profile per exact ``country_name``."""
-    sized = _text_sizes(posts, "country_name", "username", "place_name", "language", "latitude", "longitude")
-    return _finish_profile(sized.groupBy("country_name").agg(*_profile_aggs(with_countries=False)), "country_name")
+    """The corpus profile per exact ``country_name`` (null forms one group)."""
+    distincts = {k: v for k, v in PROFILE_DISTINCTS.items() if k != "n_countries"}
+    additive = _additive_stats(posts, "country_name")
+    distinct = _distinct_counts(posts, distincts, "country_name")
+    joined = additive.join(distinct, additive["country_name"].eqNullSafe(distinct["country_name"]))
+    return joined.select(additive["country_name"], "n_posts", *distincts, "min_lat", "min_lon", "max_lat",
+                         "max_lon", "avg_chars", "avg_words")
 
 
 def sql_profile(posts: DataFrame, view: str = "tweets") -> DataFrame:

@@ -22,10 +22,16 @@ def test_no_python_evaluation(spark, data_root):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_profile_scans_once_and_prunes_columns(spark, data_root):
+def test_profile_reads_disjoint_columns(spark, data_root):
+    """Additive statistics and distinct counts are separate aggregations over disjoint columns."""
     plan = _plan(reports.corpus_profile(_posts(spark, data_root)))
-    assert plan.count("FileScan parquet") == 1
-    assert "utc_time" not in plan.split("ReadSchema")[1].split("\n")[0]
+    schemas = [part.split("\n")[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert len(schemas) == 2
+    text_scan = [x for x in schemas if "tweet_text" in x]
+    key_scan = [x for x in schemas if "username" in x]
+    assert len(text_scan) == 1 and len(key_scan) == 1
+    assert "username" not in text_scan[0] and "tweet_text" not in key_scan[0]
+    assert all("utc_time" not in x for x in schemas)
 
 
 def test_filters_reach_the_scan(spark, data_root):
@@ -39,4 +45,6 @@ def test_stop_list_is_broadcast_and_city_top_k_is_map_side(spark, data_root):
     plan = _plan(words.top_city_terms(posts, stops))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert "WindowGroupLimit" in plan
-    assert "TakeOrderedAndProject" in plan
+    # The five cities are known before the scan, so their names are pushed into it.
+    assert "PushedFilters: [IsNotNull(country_code), IsNotNull(place_type), EqualTo(country_code,US), " \
+           "EqualTo(place_type,city), In(place_name," in plan
