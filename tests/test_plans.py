@@ -5,7 +5,14 @@ from geoscope.sources.tables import read_table
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as text, with scan metadata (pushed filters, read schema) in full."""
+    conf = df.sparkSession.conf
+    old = conf.get("spark.sql.maxMetadataStringLength")
+    conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        conf.set("spark.sql.maxMetadataStringLength", old)
 
 
 def _posts(spark, data_root):
