@@ -17,7 +17,7 @@ country/city/hour keys here; the word ranking keeps all term counts in
 state and writes only its top k).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoscope.functions.clock import local_hour
@@ -140,14 +140,27 @@ def read_corpus_profile(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- deduplication, event-time windows ------------------------------------------------------
 
+def row_digest(cols) -> Column:
+    """SHA-256 of a row's values, written unambiguously as JSON (nulls included).
+
+    Equal rows give equal digests; ``-0.0`` is written as ``0.0`` so doubles
+    compare as Spark's grouping compares them.
+    """
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+
+
 def dedup_posts(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Appends each post the first time it is seen; later exact copies are dropped.
 
-    Copies can arrive arbitrarily far apart, so the seen-set has no watermark
-    and grows with the distinct posts; use the RocksDB state store for large
-    streams.
+    Copies can arrive arbitrarily far apart, so the seen-set has no
+    watermark.  It holds a 32-byte digest per distinct post, not the post
+    itself; use the RocksDB state store provider for large streams.
     """
-    firsts = posts.dropDuplicates(POST_COLUMNS)
+    typed = dict(posts.dtypes)
+    normalised = [F.when(F.col(c) == 0.0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if typed[c] == "double"
+                  else F.col(c) for c in POST_COLUMNS]
+    firsts = (posts.withColumn("_digest", row_digest(normalised)).dropDuplicates(["_digest"])
+              .select(*POST_COLUMNS))
     writer = (firsts.writeStream.outputMode("append").format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint))
     return _start(writer, available_now)

@@ -110,3 +110,19 @@ def test_jobs_module_streams(spark, data_root, job):
     got = _rows(getattr(runnable, job)(spark, f"{data_root}/sf0.001"))
     batch = _rows(getattr(runnable, job.replace("stream_", ""))(spark, f"{data_root}/sf0.001"))
     assert got == batch
+
+
+def test_dedup_digest_keeps_null_and_empty_apart(spark, scratch):
+    from geoscope.plans import quality
+    from tests.conftest import make_posts
+
+    rows = [dict(tweet_text=None), dict(tweet_text=""), dict(tweet_text=""), dict(user_screen_name=None),
+            dict(latitude=-0.0), dict(latitude=0.0), dict(latitude=None)]
+    posts = make_posts(spark, rows)
+    src = f"{scratch}/in"
+    posts.coalesce(1).write.parquet(src)
+    out = f"{scratch}/out"
+    jobs.dedup_posts(posts_stream(spark, src), out, f"{scratch}/ck").awaitTermination()
+    streamed = spark.read.parquet(out)
+    batch = quality.dedup_posts(posts).drop("n_copies")
+    assert streamed.count() == batch.count() == 4
