@@ -1,5 +1,6 @@
 """Reusable DataFrame operators: rankings, joins and the term pipeline."""
 
+from geoscope.operators.balance import spread_for_row_work
 from geoscope.operators.joins import (
     BROADCAST_MAX_ROWS,
     bounded_broadcast,
@@ -52,6 +53,7 @@ __all__ = [
     "explode_terms",
     "filter_terms",
     "remove_stop_words",
+    "spread_for_row_work",
     "report_terms",
     "term_counts",
     "top_k",

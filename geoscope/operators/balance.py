@@ -1,0 +1,32 @@
+"""Spreading small inputs before heavy per-row work."""
+
+from pyspark.sql import DataFrame
+
+
+def _scan_splits(df: DataFrame) -> list[int]:
+    """Split counts of the file scans under ``df``, read from its physical plan without running it."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    splits = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+            splits.append(int(leaf.inputRDD().getNumPartitions()))
+    return splits
+
+
+def spread_for_row_work(df: DataFrame) -> DataFrame:
+    """Deals ``df`` round-robin over the task slots when its file scans have fewer splits.
+
+    A small file stored as one row group is read by one task, which would then
+    tokenise every row alone.  Large inputs have many splits and are returned
+    unchanged, as are streams and inputs not read from files.  Call it on the
+    narrow projection that feeds the per-row work, so only those columns move.
+    """
+    if df.isStreaming:
+        return df
+    try:
+        splits = _scan_splits(df)
+    except Exception:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if splits and max(splits) < slots else df
