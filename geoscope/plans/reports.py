@@ -104,19 +104,28 @@ def country_profile(posts: DataFrame) -> DataFrame:
 
 
 def sql_profile(posts: DataFrame, view: str = "tweets") -> DataFrame:
-    """The first nine profile statistics from one SQL aggregate over a global temporary view."""
+    """The first nine profile statistics from one SQL query over a global temporary view.
+
+    The distinct counts and the plain aggregates are two one-row subqueries
+    over disjoint columns, so the multi-distinct rewrite copies only the
+    four key columns.
+    """
     qualified = register_view(posts, view)
     return posts.sparkSession.sql(f"""
-        SELECT count(country_name)          AS n_posts,
-               count(DISTINCT username)     AS n_users,
-               count(DISTINCT country_name) AS n_countries,
-               count(DISTINCT place_name)   AS n_places,
-               count(DISTINCT language)     AS n_languages,
-               CAST(min(latitude) AS DOUBLE)  AS min_lat,
-               CAST(min(longitude) AS DOUBLE) AS min_lon,
-               CAST(max(latitude) AS DOUBLE)  AS max_lat,
-               CAST(max(longitude) AS DOUBLE) AS max_lon
-        FROM {qualified}
+        SELECT a.n_posts, d.n_users, d.n_countries, d.n_places, d.n_languages,
+               a.min_lat, a.min_lon, a.max_lat, a.max_lon
+        FROM (SELECT count(country_name)            AS n_posts,
+                     CAST(min(latitude) AS DOUBLE)  AS min_lat,
+                     CAST(min(longitude) AS DOUBLE) AS min_lon,
+                     CAST(max(latitude) AS DOUBLE)  AS max_lat,
+                     CAST(max(longitude) AS DOUBLE) AS max_lon
+              FROM {qualified}) AS a
+        CROSS JOIN
+             (SELECT count(DISTINCT username)     AS n_users,
+                     count(DISTINCT country_name) AS n_countries,
+                     count(DISTINCT place_name)   AS n_places,
+                     count(DISTINCT language)     AS n_languages
+              FROM {qualified}) AS d
     """)
 
 
