@@ -146,6 +146,10 @@ def user_home_country(spark, data_dir):
     return users.user_home_country(_posts(spark, data_dir))
 
 
+def user_travel_report(spark, data_dir):
+    return users.user_travel_report(_posts(spark, data_dir))
+
+
 def dedup_posts(spark, data_dir):
     return quality.dedup_posts(_posts(spark, data_dir))
 
@@ -200,6 +204,10 @@ def post_terms(spark, data_dir):
     return words.post_terms(_posts(spark, data_dir))
 
 
+def hashtag_ranking(spark, data_dir):
+    return words.hashtag_ranking(_posts(spark, data_dir))
+
+
 def read_stop_words(spark, data_dir):
     return _read_stop_words(_stops(spark, data_dir))
 

@@ -53,3 +53,20 @@ def user_home_country(posts: DataFrame) -> DataFrame:
         n_home.alias("n_home"),
         (n_home / F.col("n_posts")).alias("share"),
     )
+
+
+def user_travel_report(posts: DataFrame) -> DataFrame:
+    """Accounts posting from at least two distinct country codes (codes compared exactly).
+
+    Per account: the number of distinct non-null codes, the codes sorted
+    ascending, and all its rows.  Codes are first counted per (account, code),
+    so the list collected per account is bounded by the number of codes.
+    """
+    per_code = (posts.filter(F.col("username").isNotNull()).groupBy("username", "country_code")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    per_user = per_code.groupBy("username").agg(
+        F.count("country_code").alias("n_countries"),
+        F.array_sort(F.collect_list("country_code")).alias("country_codes"),
+        F.sum("_n").alias("n_posts"),
+    )
+    return per_user.filter(F.col("n_countries") >= 2)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoscope.operators.ranking import MAX_TOP_K, top_k, top_k_per_group
-from geoscope.operators.terms import document_terms, explode_terms, report_terms, term_counts
+from geoscope.operators.terms import document_terms, explode_terms, filter_terms, report_terms, term_counts
 from geoscope.plans.reports import city_counts, us_cities
 from geoscope.sources.sinks import guard_text, write_lines, write_tsv
 
@@ -131,3 +131,23 @@ def post_terms(posts: DataFrame) -> DataFrame:
                          with_index=True).select(
         "utc_time", "username", "country_code", "place_name",
         F.col("token_index").cast("int").alias("token_index"), "term")
+
+
+def hashtag_ranking(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The k commonest hashtags of every exact country code.
+
+    Hashtags are lower-cased tokens (single-space split, trailing empty tokens
+    dropped) that start with ``#`` and are at least 2 UTF-16 units long;
+    attached punctuation stays part of the token.  Per country the k greatest
+    ``(n, hashtag)`` pairs are kept, the later tag winning a tie at the
+    cut-off; position orders n descending, then the tag ascending.
+    """
+    tags = filter_terms(explode_terms(posts, keys=["country_code"], lower=True), None, 2).filter(
+        F.col("term").startswith("#"))
+    counts = term_counts(tags, keys=["country_code"])
+    ranked = top_k_per_group(counts, ["country_code"], "n", "term", k, rank_col="_r")
+    from pyspark.sql import Window
+
+    order = Window.partitionBy("country_code").orderBy(F.desc("n"), F.asc("term"))
+    return ranked.select("country_code", F.col("term").alias("hashtag"), "n",
+                         F.row_number().over(order).cast("long").alias("position"))

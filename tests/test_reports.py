@@ -151,3 +151,13 @@ def test_named_post_operators(spark, mini):
     assert ops.distinct_values(mini, "username").count() == 6
     top = mini.select("place_name").distinct().orderBy("place_name").limit(2)
     assert ops.keep_places(mini, top, 2).count() == 4
+
+
+def test_user_travel_report(spark):
+    posts = make_posts(spark, [
+        dict(username="a", country_code="US"), dict(username="a", country_code="us"),
+        dict(username="a", country_code="US"), dict(username="b", country_code="NO"),
+        dict(username="c", country_code=None), dict(username="c", country_code="FR"),
+    ])
+    rows = [tuple(r) for r in users.user_travel_report(posts).collect()]
+    assert rows == [("a", 2, ["US", "us"], 3)]

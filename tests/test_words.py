@@ -60,3 +60,13 @@ def test_term_tables_agree(mini, mini_stops):
     assert vocab["United States"] == (4, 10)
     pt = words.post_terms(mini).filter("username = 'cy' AND utc_time = 1704069000000").orderBy("token_index").collect()
     assert [(r.token_index, r.term) for r in pt] == [(0, "The"), (1, ""), (2, "coffee")]
+
+
+def test_hashtag_ranking(spark):
+    posts = make_posts(spark, [
+        dict(country_code="US", tweet_text="#Go #go #go, # x"),
+        dict(country_code="US", tweet_text="#b #a"),
+        dict(country_code="NO", tweet_text="#ski"),
+    ])
+    rows = sorted((r.country_code, r.hashtag, r.n, r.position) for r in words.hashtag_ranking(posts, k=3).collect())
+    assert rows == [("NO", "#ski", 1, 1), ("US", "#b", 1, 2), ("US", "#go", 2, 1), ("US", "#go,", 1, 3)]
