@@ -89,8 +89,14 @@ def profile_lines(posts: DataFrame) -> DataFrame:
 
 
 def write_corpus_profile(posts: DataFrame, path: str) -> None:
-    """Writes the eleven profile values as unlabelled lines, in report order, to one file."""
-    write_tsv(profile_lines(posts), ["value"], path, order_by=["position"])
+    """Writes the eleven profile values as unlabelled lines, in report order, to one file.
+
+    Counts are written as integers and coordinates as doubles; a null value is an empty line.
+    """
+    prof = corpus_profile(posts)
+    rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.col(m).cast("string").alias("value"))
+                     for i, m in enumerate(PROFILE_METRICS)])
+    write_tsv(prof.select(F.inline(rows)), ["value"], path, order_by=["position"])
 
 
 def country_profile(posts: DataFrame) -> DataFrame:
