@@ -352,7 +352,7 @@ def stream_top_terms(spark, data_dir):
     work = new_work_dir(spark, "stream_top_terms")
     _await(streams.top_terms(posts_stream(spark, _path(data_dir, "geoposts")), _stops(spark, data_dir),
                              f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    return streams.read_top_terms(spark, f"{work}/out")
 
 
 def stream_corpus_profile(spark, data_dir):

@@ -11,10 +11,10 @@ sinks:
   result), so a replayed batch rewrites its own output instead of adding
   to it.
 
-Running counts use Spark's state store (complete output mode: the full
-aggregate is re-emitted every trigger, which is small for the
-country/city/hour keys here; the word ranking keeps all term counts in
-state and writes only its top k).
+Running counts use Spark's state store.  Country, city and hour counts use
+complete output mode (the full aggregate, small for these keys, is
+rewritten every trigger); the word ranking uses update mode and keeps only
+its top k outside the state store.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,14 +83,57 @@ def read_city_ranking(spark: SparkSession, out: str) -> DataFrame:
 
 def top_terms(posts: DataFrame, stop_words: DataFrame, out: str, checkpoint: str, country: str = "US",
               k: int = 10, min_len: int = 2, available_now: bool = True):
-    """Running k commonest lower-cased words of a country's posts (stop list is a static table).
+    """Running k commonest lower-cased words of a country's posts (the stop list is a static table).
 
-    All term counts live in the state store; each trigger writes only the top k.
+    All term counts live in the state store, but each trigger emits only the
+    terms whose counts changed (update mode).  Counts never decrease, so the
+    new top k lies within the previous top k plus the changed terms: each
+    batch ranks just those and writes them to ``<out>/epoch=<batch id>``.
+    The rows carry running totals, so a replayed batch writes the same table.
     """
     terms = report_terms(posts.filter(F.col("country_code") == country), stop_words, lower=True, min_len=min_len)
     agg = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    return _complete_to_table(agg, out, checkpoint, finish=lambda b: top_k(b, "n", "term", k),
-                              available_now=available_now)
+    spark = posts.sparkSession
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        candidates = changed.select("term", "n")
+        previous = _latest_epoch(spark, out, before=batch_id)
+        if previous is not None:
+            candidates = candidates.unionByName(previous.select("term", "n")).groupBy("term").agg(
+                F.max("n").alias("n"))
+        best = top_k(candidates, "n", "term", k)
+        (best.withColumn("epoch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(out))
+
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start(writer, available_now)
+
+
+def _latest_epoch(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """The table written by the latest epoch (below ``before`` when given), or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    epochs = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("epoch="):
+            epoch = int(name.split("=", 1)[1])
+            if before is None or epoch < before:
+                epochs.append(epoch)
+    if not epochs:
+        return None
+    return spark.read.parquet(f"{out}/epoch={max(epochs)}")
+
+
+def read_top_terms(spark: SparkSession, out: str) -> DataFrame:
+    """The latest running top-k word table."""
+    latest = _latest_epoch(spark, out)
+    if latest is None:
+        return spark.createDataFrame([], "term string, n long, position long")
+    return latest.select("term", "n", "position")
 
 
 # ---- corpus profile with exact distinct counts ----------------------------------------------

@@ -46,7 +46,7 @@ def test_running_reports_match_batch(spark, scratch, mini, mini_stops):
         q.awaitTermination()
     assert _rows(spark.read.parquet(f"{scratch}/h")) == _rows(reports.local_hour_histogram(mini))
     assert _rows(jobs.read_city_ranking(spark, f"{scratch}/c")) == _rows(reports.city_ranking(mini))
-    assert _rows(spark.read.parquet(f"{scratch}/t")) == _rows(words.top_terms(mini, mini_stops))
+    assert _rows(jobs.read_top_terms(spark, f"{scratch}/t")) == _rows(words.top_terms(mini, mini_stops))
     assert _rows(jobs.read_corpus_profile(spark, f"{scratch}/p")) == _rows(reports.corpus_profile(mini))
 
 
@@ -126,3 +126,23 @@ def test_dedup_digest_keeps_null_and_empty_apart(spark, scratch):
     streamed = spark.read.parquet(out)
     batch = quality.dedup_posts(posts).drop("n_copies")
     assert streamed.count() == batch.count() == 4
+
+
+def test_top_terms_across_many_batches(spark, scratch, mini_stops):
+    """Terms rise into and fall out of the top k as batches arrive; the final table equals the batch one."""
+    from tests.conftest import make_posts
+
+    chunks = [
+        [dict(country_code="US", tweet_text="aa bb cc")],
+        [dict(country_code="US", tweet_text="dd dd dd ee")],
+        [dict(country_code="US", tweet_text="aa ee ee ff")],
+        [dict(country_code="US", tweet_text="ff ff ff ff gg")],
+    ]
+    src = f"{scratch}/in"
+    for rows in chunks:
+        make_posts(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(0.05)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    jobs.top_terms(posts_stream(spark, src, 1), mini_stops, out, ck, k=3).awaitTermination()
+    everything = make_posts(spark, [r for c in chunks for r in c])
+    assert _rows(jobs.read_top_terms(spark, out)) == _rows(words.top_terms(everything, mini_stops, k=3))
