@@ -186,3 +186,17 @@ def test_likelihoods_and_ranking(spark, mini):
     q3 = [r.place_name for r in ranked if r.query_id == 3]
     assert q3 == ["Austin, TX", "Boston, MA", "Texas, USA"]
     assert [r.query_id for r in ranked] == sorted(r.query_id for r in ranked)
+
+
+def test_evaluation_is_exact_on_separable_places(spark):
+    """Places with disjoint words: every held-out post is answered with its own place only."""
+    rows = []
+    for k in range(6):
+        for i in range(40):
+            extra = ["a", "b", "a b"][i % 3]
+            rows.append(dict(place_name=f"P{k}", tweet_text=f"w{k} {extra}", utc_time=i))
+    row = classifier.place_classifier_evaluation(make_posts(spark, rows), n_folds=5).first()
+    assert row.n_train + row.n_test == 240 and row.n_test > 0
+    assert row.n_answered == row.n_exact == row.n_hit_with_ties == row.n_test
+    assert row.accuracy == 1.0 and row.coverage == 1.0
+    assert row.majority_baseline == pytest.approx(1 / 6, abs=0.2)

@@ -7,6 +7,7 @@ from geoscope.schema import POST_COLUMNS, POST_SCHEMA
 from geoscope.sources import feed, sinks
 from tests.conftest import MINI_ROWS, make_posts
 
+# A made-up feed line for the tests; the text field starts with a quote and ends with a backslash.
 GOOD = "\t".join(["1704067200000", "United States", "US", "city", "Austin, TX", "en", "ann", "s1", "-21600", "10",
                   "\"quoted text\\", "30.25", "-97.75"])
 

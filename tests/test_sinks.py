@@ -33,8 +33,8 @@ def test_report_writers(spark, mini, mini_stops, scratch):
     words.write_top_terms(words.top_terms(mini, mini_stops), f"{scratch}/terms")
     assert _read(f"{scratch}/terms")[1] == ["coffee\t4", "good\t4", "day\t1", "día\t1"]
 
-    words.write_city_term_lines(words.city_term_lines(words.top_city_terms(mini, mini_stops)), f"{scratch}/j7")
-    assert _read(f"{scratch}/j7")[1][2] == "Waco, TX\t1"
+    words.write_city_term_lines(words.city_term_lines(words.top_city_terms(mini, mini_stops)), f"{scratch}/city_lines")
+    assert _read(f"{scratch}/city_lines")[1][2] == "Waco, TX\t1"
 
     reports.write_local_hour_histogram(reports.local_hour_histogram(mini), f"{scratch}/hours")
     assert sorted(_read(f"{scratch}/hours")[1]) == ["India\t6\t1", "Norway\t0\t1", "United States\t18\t3",
