@@ -14,13 +14,20 @@ def _scan_splits(df: DataFrame) -> list[int]:
     return splits
 
 
+# Spread only inputs with at most this fraction of the task slots as splits.
+SPREAD_MAX_SPLIT_FRACTION = 0.25
+
+
 def spread_for_row_work(df: DataFrame) -> DataFrame:
-    """Deals ``df`` round-robin over the task slots when its file scans have fewer splits.
+    """Deals ``df`` round-robin over the task slots when its file scans have very few splits.
 
     A small file stored as one row group is read by one task, which would then
-    tokenise every row alone.  Large inputs have many splits and are returned
-    unchanged, as are streams and inputs not read from files.  Call it on the
-    narrow projection that feeds the per-row work, so only those columns move.
+    tokenise every row alone.  Only inputs with at most a quarter as many
+    splits as the cluster has task slots are spread, so the data moved is
+    bounded by the cluster size (a quarter of the slots times the split
+    size); large inputs, streams and inputs not read from files are returned
+    unchanged.  Call it on the narrow projection that feeds the per-row work,
+    so only those columns move.
     """
     if df.isStreaming:
         return df
@@ -29,4 +36,5 @@ def spread_for_row_work(df: DataFrame) -> DataFrame:
     except Exception:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if splits and max(splits) < slots else df
+    few = splits and max(splits) <= SPREAD_MAX_SPLIT_FRACTION * slots
+    return df.repartition(slots) if few else df

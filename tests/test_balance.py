@@ -1,0 +1,20 @@
+from geoscope.operators import balance
+
+
+def _has_round_robin(df):
+    return "RoundRobinPartitioning" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spreads_only_inputs_with_few_splits(spark, data_root, scratch, monkeypatch):
+    small = spark.read.parquet(f"{data_root}/sf0.01/geoposts.parquet").select("tweet_text")
+    slots = spark.sparkContext.defaultParallelism
+    splits = max(balance._scan_splits(small))
+    monkeypatch.setattr(balance, "SPREAD_MAX_SPLIT_FRACTION", splits / slots)
+    assert _has_round_robin(balance.spread_for_row_work(small))
+    monkeypatch.setattr(balance, "SPREAD_MAX_SPLIT_FRACTION", (splits - 0.5) / slots)
+    assert not _has_round_robin(balance.spread_for_row_work(small))
+
+
+def test_leaves_other_inputs_alone(spark):
+    local = spark.createDataFrame([("a b",)], "tweet_text string")
+    assert balance.spread_for_row_work(local) is local
