@@ -28,7 +28,9 @@ from geoscope.operators.ranking import (
 )
 from geoscope.operators.terms import (
     document_terms,
+    explode_place_terms,
     explode_terms,
+    filter_short_terms,
     filter_terms,
     report_terms,
     term_counts,
@@ -50,7 +52,9 @@ __all__ = [
     "bounded_broadcast",
     "count_over",
     "document_terms",
+    "explode_place_terms",
     "explode_terms",
+    "filter_short_terms",
     "filter_terms",
     "remove_stop_words",
     "spread_for_row_work",

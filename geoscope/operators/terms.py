@@ -24,9 +24,14 @@ def explode_terms(posts: DataFrame, keys=(), text_col: str = "tweet_text", lower
     return narrow.select(*keys, F.explode(tokenize(text)).alias("term"))
 
 
+def filter_short_terms(terms: DataFrame, min_len: int = 2) -> DataFrame:
+    """Keeps tokens of at least ``min_len`` UTF-16 units (a lone emoji counts 2)."""
+    return terms.filter(utf16_length_at_least(F.col("term"), min_len)) if min_len > 0 else terms
+
+
 def filter_terms(terms: DataFrame, stop_words: DataFrame | None, min_len: int = 2) -> DataFrame:
     """Keeps tokens of at least ``min_len`` UTF-16 units that are not stop entries."""
-    kept = terms.filter(utf16_length_at_least(F.col("term"), min_len)) if min_len > 0 else terms
+    kept = filter_short_terms(terms, min_len)
     return remove_stop_words(kept, stop_words) if stop_words is not None else kept
 
 
@@ -46,3 +51,8 @@ def document_terms(posts: DataFrame, keys=(), text_col: str = "tweet_text", lowe
     narrow = spread_for_row_work(posts.select(*keys, text_col))
     text = lowercase(F.col(text_col)) if lower else F.col(text_col)
     return narrow.select(*keys, F.explode(F.array_distinct(tokenize(text))).alias("term"))
+
+
+def explode_place_terms(posts: DataFrame, class_col: str = "place_name") -> DataFrame:
+    """One row per distinct lower-cased token of each post, keyed by its class: ``(class, term)``."""
+    return document_terms(posts, keys=[class_col], lower=True)
