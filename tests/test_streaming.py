@@ -146,3 +146,26 @@ def test_top_terms_across_many_batches(spark, scratch, mini_stops):
     jobs.top_terms(posts_stream(spark, src, 1), mini_stops, out, ck, k=3).awaitTermination()
     everything = make_posts(spark, [r for c in chunks for r in c])
     assert _rows(jobs.read_top_terms(spark, out)) == _rows(words.top_terms(everything, mini_stops, k=3))
+
+
+def test_profile_and_classifier_streams_survive_restart(spark, scratch, mini):
+    src = f"{scratch}/posts"
+    _drop_files(spark, src, [MINI_ROWS[:5]], POST_SCHEMA)
+    out, ck = f"{scratch}/profile", f"{scratch}/ck_profile"
+    for q in jobs.corpus_profile(posts_stream(spark, src, 1), out, ck):
+        q.awaitTermination()
+    _drop_files(spark, src, [MINI_ROWS[5:], MINI_ROWS[:2]], POST_SCHEMA)
+    for q in jobs.corpus_profile(posts_stream(spark, src, 1), out, ck):
+        q.awaitTermination()
+    everything = spark.createDataFrame(MINI_ROWS + MINI_ROWS[:2], POST_SCHEMA)
+    assert _rows(jobs.read_corpus_profile(spark, out)) == _rows(reports.corpus_profile(everything))
+
+    model = f"{scratch}/model"
+    classifier.save_model(classifier.fit(mini), model)
+    qsrc, qout, qck = f"{scratch}/q", f"{scratch}/answers", f"{scratch}/ck_q"
+    _drop_files(spark, qsrc, [MINI_QUERIES[:4]], "query_id long, text string")
+    jobs.classify_queries(queries_stream(spark, qsrc, 1), model, qout, qck).awaitTermination()
+    _drop_files(spark, qsrc, [MINI_QUERIES[4:]], "query_id long, text string")
+    jobs.classify_queries(queries_stream(spark, qsrc, 1), model, qout, qck).awaitTermination()
+    queries = spark.createDataFrame(MINI_QUERIES, "query_id long, text string")
+    assert _rows(jobs.read_answers(spark, qout)) == _rows(classifier.classify_place(mini, queries))
