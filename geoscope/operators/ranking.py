@@ -18,13 +18,18 @@ def count_over(*keys) -> Column:
     return F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long")
 
 
-def with_position(counts: DataFrame, count_col: str, name_col: str, position_col: str = "position") -> DataFrame:
-    """Adds a 1-based position: ``count_col`` descending, then ``name_col`` ascending.
+def with_position(counts: DataFrame, count_col: str, name_col: str, position_col: str = "position",
+                  group_cols=(), name_descending: bool = False) -> DataFrame:
+    """Adds a 1-based position: ``count_col`` descending, then ``name_col`` ascending
+    (descending with ``name_descending``), within each group of ``group_cols``.
 
     Used on aggregated results (one row per country, city, ...), whose size is
-    the number of keys, not of posts; the ordering is global by definition.
+    the number of keys, not of posts.  Without groups the ordering is global
+    by definition, so one task sorts the keys.
     """
-    order = Window.orderBy(F.desc(count_col), F.asc_nulls_first(name_col))
+    name = F.desc_nulls_last(name_col) if name_descending else F.asc_nulls_first(name_col)
+    spec = Window.partitionBy(*group_cols) if group_cols else Window
+    order = spec.orderBy(F.desc(count_col), name)
     return counts.withColumn(position_col, F.row_number().over(order).cast("long"))
 
 

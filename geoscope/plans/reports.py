@@ -206,12 +206,9 @@ def write_city_ranking(result: DataFrame, path: str) -> None:
 
 def city_ranking_by_country(posts: DataFrame, place_type: str = "city") -> DataFrame:
     """Cities ranked by posts within every exact country code."""
-    from pyspark.sql import Window
-
     counts = (posts.filter(F.col("place_type") == place_type)
               .groupBy("country_code", "place_name").agg(F.count(F.lit(1)).alias("n_posts")))
-    order = Window.partitionBy("country_code").orderBy(F.desc("n_posts"), F.asc("place_name"))
-    return counts.withColumn("position", F.row_number().over(order).cast("long"))
+    return with_position(counts, "n_posts", "place_name", group_cols=["country_code"])
 
 
 def distinct_users_by_city(posts: DataFrame, country: str = "US", place_type: str = "city") -> DataFrame:

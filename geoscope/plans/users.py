@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoscope.operators.ranking import top_k
+from geoscope.operators.ranking import top_k, with_position
 
 
 def user_activity_ranking(posts: DataFrame, k: int = 100) -> DataFrame:
@@ -17,11 +17,8 @@ def user_activity_ranking(posts: DataFrame, k: int = 100) -> DataFrame:
         F.count_distinct("place_name").alias("n_places"),
         F.count_distinct("country_name").alias("n_countries"),
     )
-    best = top_k(per_user, "n_posts", "username", k, position_col="_p")
-    from pyspark.sql import Window
-
-    order = Window.orderBy(F.desc("n_posts"), F.desc("username"))
-    return best.drop("_p").withColumn("position", F.row_number().over(order).cast("long"))
+    best = top_k(per_user, "n_posts", "username", k, position_col="_p").drop("_p")
+    return with_position(best, "n_posts", "username", name_descending=True)
 
 
 def posts_per_user_histogram(posts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoscope.operators.posts import keep_places
-from geoscope.operators.ranking import MAX_TOP_K, top_k, top_k_per_group
+from geoscope.operators.ranking import MAX_TOP_K, top_k, top_k_per_group, with_position
 from geoscope.operators.terms import document_terms, explode_terms, filter_terms, report_terms, term_counts
 from geoscope.plans.reports import city_counts, us_cities
 from geoscope.sources.sinks import guard_text, write_lines, write_tsv
@@ -41,11 +41,8 @@ def top_terms_by_country(posts: DataFrame, stop_words: DataFrame, k: int = 10, m
     """The k commonest lower-cased words of every exact country code."""
     counts = term_counts(report_terms(posts, stop_words, keys=["country_code"], lower=True, min_len=min_len),
                          keys=["country_code"])
-    ranked = top_k_per_group(counts, ["country_code"], "n", "term", k, rank_col="_r")
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("country_code").orderBy(F.desc("n"), F.asc("term"))
-    return ranked.drop("_r").withColumn("position", F.row_number().over(order).cast("long"))
+    ranked = top_k_per_group(counts, ["country_code"], "n", "term", k, rank_col="_r").drop("_r")
+    return with_position(ranked, "n", "term", group_cols=["country_code"])
 
 
 def city_term_frequencies(posts: DataFrame, stop_words: DataFrame, country: str = "US", place_type: str = "city",
@@ -113,10 +110,9 @@ def city_term_lines(top: DataFrame) -> DataFrame:
     line = F.concat_ws("\t", F.col("place_name"), F.col("n_posts").cast("string"), F.array_join(pairs, "\t"))
     line = F.when(F.size("_terms") > 0, line).otherwise(
         F.concat_ws("\t", F.col("place_name"), F.col("n_posts").cast("string")))
-    from pyspark.sql import Window
-
-    order = Window.orderBy(F.desc("n_posts"), F.desc("place_name"))
-    return per_city.select(F.row_number().over(order).alias("position"), "place_name", line.alias("line"))
+    ranked = with_position(per_city.select("place_name", "n_posts", line.alias("line")), "n_posts", "place_name",
+                           name_descending=True)
+    return ranked.select(F.col("position").cast("int").alias("position"), "place_name", "line")
 
 
 def write_city_term_lines(lines: DataFrame, path: str) -> None:
@@ -156,9 +152,6 @@ def hashtag_ranking(posts: DataFrame, k: int = 10) -> DataFrame:
     tags = filter_terms(explode_terms(posts, keys=["country_code"], lower=True), None, 2).filter(
         F.col("term").startswith("#"))
     counts = term_counts(tags, keys=["country_code"])
-    ranked = top_k_per_group(counts, ["country_code"], "n", "term", k, rank_col="_r")
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("country_code").orderBy(F.desc("n"), F.asc("term"))
-    return ranked.select("country_code", F.col("term").alias("hashtag"), "n",
-                         F.row_number().over(order).cast("long").alias("position"))
+    ranked = top_k_per_group(counts, ["country_code"], "n", "term", k, rank_col="_r").drop("_r")
+    return with_position(ranked, "n", "term", group_cols=["country_code"]).select(
+        "country_code", F.col("term").alias("hashtag"), "n", "position")
