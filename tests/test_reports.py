@@ -161,3 +161,20 @@ def test_user_travel_report(spark):
     ])
     rows = [tuple(r) for r in users.user_travel_report(posts).collect()]
     assert rows == [("a", 2, ["US", "us"], 3)]
+
+
+def test_same_answers_without_ansi_mode(spark, mini, mini_stops):
+    from geoscope.plans import words
+
+    def run():
+        return (tuple(reports.corpus_profile(mini).first()),
+                sorted(tuple(r) for r in reports.local_hour_histogram(mini).collect()),
+                [tuple(r) for r in words.top_terms(mini, mini_stops).orderBy("position").collect()])
+
+    ansi = run()
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert run() == ansi
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
