@@ -15,3 +15,14 @@ def test_merge_is_idempotent_per_batch(spark, scratch):
     got = sorted(tuple(r) for r in incremental.read_counts(spark, store).collect())
     assert got == [("A", 2), ("B", 3), ("C", 2)]
     assert sorted(r.batch_id for r in incremental.merged_batches(spark, store).collect()) == ["b1", "b2", "initial"]
+
+
+def test_uncommitted_snapshot_is_ignored(spark, scratch):
+    store = f"{scratch}/store"
+    incremental.create_store(spark, store, make_posts(spark, [dict(country_name="A")]))
+    batch = make_posts(spark, [dict(country_name="A"), dict(country_name="B")])
+    # A merge that wrote its snapshot but stopped before its commit-log row.
+    incremental.country_counts(batch).write.parquet(f"{store}/snapshots/00000001-interrupted")
+    assert sorted(tuple(r) for r in incremental.read_counts(spark, store).collect()) == [("A", 1)]
+    assert incremental.merge_batch(spark, store, batch, "b1") is True
+    assert sorted(tuple(r) for r in incremental.read_counts(spark, store).collect()) == [("A", 2), ("B", 1)]
