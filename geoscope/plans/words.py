@@ -149,7 +149,9 @@ def hashtag_ranking(posts: DataFrame, k: int = 10) -> DataFrame:
     ``(n, hashtag)`` pairs are kept, the later tag winning a tie at the
     cut-off; position orders n descending, then the tag ascending.
     """
-    tags = filter_terms(explode_terms(posts, keys=["country_code"], lower=True), None, 2).filter(
+    # Only posts holding a '#' can contribute, so the rest are dropped before tokenising.
+    tagged = posts.filter(F.col("tweet_text").contains("#"))
+    tags = filter_terms(explode_terms(tagged, keys=["country_code"], lower=True), None, 2).filter(
         F.col("term").startswith("#"))
     counts = term_counts(tags, keys=["country_code"])
     ranked = top_k_per_group(counts, ["country_code"], "n", "term", k, rank_col="_r").drop("_r")
