@@ -25,6 +25,18 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+_SIZE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
+               "t": 1 << 40, "tb": 1 << 40}
+
+
+def parse_bytes(text: str) -> int:
+    """A Spark size setting (``10485760b``, ``10MB``, ``-1``) in bytes."""
+    t = str(text).strip().lower()
+    digits = t.lstrip("-0123456789")
+    number = t[: len(t) - len(digits)] if digits else t
+    return int(number) * _SIZE_UNITS.get(digits or "b", 1)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """True when ``df``'s estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
 
@@ -32,7 +44,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     can also choose where to place the join.  Use it on stored tables, whose
     estimate comes from their file sizes.
     """
-    threshold = int(str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")).rstrip("b"))
+    threshold = parse_bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     return 0 < threshold and estimated_bytes(df) <= threshold
 
 

@@ -1,0 +1,23 @@
+import pytest
+
+from geoscope.operators import joins
+
+
+@pytest.mark.parametrize("text,value", [("10485760b", 10485760), ("10MB", 10 << 20), ("64k", 64 << 10),
+                                        ("-1", -1), ("2g", 2 << 30), ("123", 123)])
+def test_parse_bytes(text, value):
+    assert joins.parse_bytes(text) == value
+
+
+def test_broadcast_bounds(spark):
+    small = spark.range(10).withColumnRenamed("id", "term")
+    assert joins.bounded_broadcast(small, 10) is not small
+    assert joins.bounded_broadcast(small, 9) is small
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert not joins.fits_broadcast(small)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+        assert joins.fits_broadcast(small)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
