@@ -19,20 +19,51 @@ def count_over(*keys) -> Column:
 
 
 def with_position(counts: DataFrame, count_col: str, name_col: str, position_col: str = "position",
-                  group_cols=(), name_descending: bool = False) -> DataFrame:
+                  group_cols=(), name_descending: bool = False, distributed: bool | None = None) -> DataFrame:
     """Adds a 1-based position: ``count_col`` descending, then ``name_col`` ascending
     (descending with ``name_descending``), within each group of ``group_cols``.
 
-    Used on aggregated results (one row per country, city, ...), whose size is
-    the number of keys, not of posts.  Without groups the ordering is global
-    by definition, so one task sorts the keys.
+    Used on aggregated results (one row per country, city, ...).  A global
+    ascending-name ranking of a table larger than the broadcast size estimate
+    (or with ``distributed=True``) is computed without a single-task sort; see
+    :func:`distributed_position`.
     """
+    if not group_cols and not name_descending:
+        if distributed is None:
+            from geoscope.operators.joins import fits_broadcast
+
+            distributed = not fits_broadcast(counts)
+        if distributed:
+            return distributed_position(counts, count_col, name_col, position_col)
     name = F.desc_nulls_last(name_col) if name_descending else F.asc_nulls_first(name_col)
     spec = Window.partitionBy(*group_cols) if group_cols else Window
     order = spec.orderBy(F.desc(count_col), name)
     return counts.withColumn(position_col, F.row_number().over(order).cast("long"))
 
 
+def distributed_position(counts: DataFrame, count_col: str, name_col: str, position_col: str = "position",
+                         prefix_len: int = 2) -> DataFrame:
+    """Global position by (count descending, name ascending) without sorting all keys in one task.
+
+    Keys are bucketed by (count, first ``prefix_len`` characters of the name);
+    buckets in (count desc, prefix asc) order hold keys in global order,
+    because a shorter or smaller prefix never sorts after a longer or larger
+    one.  The rows ahead of each bucket come from a window over the small
+    bucket summary, and keys are numbered within their bucket in parallel.
+    Null names form their own bucket, first within their count.
+    """
+    bucket = F.struct(F.col(name_col).isNotNull().alias("present"),
+                      F.coalesce(F.substring(F.col(name_col), 1, prefix_len), F.lit("")).alias("prefix"))
+    keyed = counts.withColumn("_bucket", bucket)
+    sizes = keyed.groupBy(count_col, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    ahead = Window.orderBy(F.desc(count_col), F.asc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(count_col, "_bucket", F.coalesce(F.sum("_size").over(ahead), F.lit(0)).alias("_ahead"))
+    within = Window.partitionBy(count_col, "_bucket").orderBy(F.asc_nulls_first(name_col))
+    ranked = keyed.join(offsets, [count_col, "_bucket"]).withColumn(
+        position_col, (F.col("_ahead") + F.row_number().over(within)).cast("long"))
+    return ranked.select(*counts.columns, position_col)
+
+
 def top_k(counts: DataFrame, count_col: str, name_col: str, k: int, position_col: str = "position") -> DataFrame:
     """The k greatest ``(count, name)`` pairs with their position (count desc, name asc).
 
