@@ -15,7 +15,9 @@ from geoscope.plans.reports import PROFILE_DISTINCTS, PROFILE_METRICS, _additive
 
 # Relative standard deviation of the distinct-count sketches (1% keeps results well within 5%).
 DISTINCT_RSD = 0.01
-# Counters kept by the frequent-items sketch; its count error stays far below 0.1% of all items.
+# Counters kept by the frequent-items sketch (Spark allows up to 1,000,000).  Such a sketch
+# with M counters over N items errs by at most about 3.5 * N / M, here about 0.005% of N,
+# well inside the 0.1% the reports promise; tests/test_approx.py checks it on real tables.
 SKETCH_ITEMS = 65_536
 
 
