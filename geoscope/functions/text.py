@@ -26,9 +26,16 @@ def tokenize(text) -> Column:
 
 
 def token_count(text) -> Column:
-    """Number of tokens of ``text`` as a long; null text gives null."""
+    """Number of tokens of ``text`` as a long; null text gives null.
+
+    Counted without building the token array: one more than the spaces left
+    after dropping trailing spaces, except for an all-space text (no token).
+    """
     t = _col(text)
-    return F.when(t.isNull(), F.lit(None)).otherwise(F.size(tokenize(t))).cast("long")
+    stripped = F.rtrim(t)
+    spaces = F.length(stripped) - F.length(F.replace(stripped, F.lit(" "), F.lit("")))
+    return (F.when(t.isNull(), F.lit(None)).when((t != "") & (stripped == ""), F.lit(0))
+            .otherwise(spaces + 1).cast("long"))
 
 
 def utf16_length(text) -> Column:
