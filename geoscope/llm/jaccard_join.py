@@ -86,34 +86,39 @@ def _pass(what: str, size: int, percent: int, whole_to: int):
 _SETS = "set_id long, n long, need long, shingles array<long>"
 
 
+def _candidate_sets(texts: DataFrame, size: int, percent: int, whole_to: int) -> DataFrame:
+    """``set_id`` of the sets of which enough indexed shingles also occur in other sets; only these can link."""
+    rows = (texts.mapInArrow(_pass("index", size, percent, whole_to), _SETS)
+            .select("set_id", "need", F.explode("shingles").alias("key")))
+    of_key = Window.partitionBy("key")
+    shared = (rows.withColumns({"low": F.min("set_id").over(of_key), "high": F.max("set_id").over(of_key)}).filter("low <> high"))
+    return shared.groupBy("set_id", "need").count().filter("count >= need").select("set_id").distinct()
+
+
 def _subset_keys(sets: DataFrame) -> DataFrame:
     """Every three-shingle subset of the very small sets, as a key of its own."""
-    picks = [F.xxhash64(*(F.get("shingles", F.lit(i)) for i in c)) for c in combinations(range(SUBSETS_TO), SUBSET_SIZE)]
-    last = [max(c) for c in combinations(range(SUBSETS_TO), SUBSET_SIZE)]
-    keys = F.array_compact(F.array(*(F.when(F.col("n") > m, k) for k, m in zip(picks, last))))
+    subsets = list(combinations(range(SUBSETS_TO), SUBSET_SIZE))
+    keys = F.array_compact(F.array(*(F.when(F.col("n") > c[-1], F.xxhash64(*(F.get("shingles", F.lit(i)) for i in c))) for c in subsets)))
     return sets.filter(F.col("n").between(SUBSET_SIZE, SUBSETS_TO)).select("set_id", "n", F.explode(keys).alias("key"))
 
 
-def _postings(texts: DataFrame, size: int, percent: int, whole_to: int) -> DataFrame:
-    """``key, set_id, n``: the fewest index entries under which any two similar sets still meet.
+def _postings(sets: DataFrame, percent: int) -> DataFrame:
+    """``key, set_id, n, room, centre``: the fewest index entries under which any two similar sets still meet.
 
-    Shingles of one set only cannot link anything and go at once.  Of the
-    others each set keeps its rarest, so that stock phrases and shared
-    passages bring documents together only if little else is in them.
+    ``room`` is how many shared shingles the set has from this one on, in the
+    order of the index; ``centre`` how common its shingles are.  Shingles of one set only cannot link anything.  Of the others each set
+    keeps its rarest, so that stock phrases and shared passages bring
+    documents together only if little else is in them.
     """
-    index = texts.mapInArrow(_pass("index", size, percent, whole_to), _SETS)
-    # A similar pair of two very small sets meets in a subset; these sets keep
-    # single shingles only where a larger partner is possible.
-    partner_above = F.col("n") * 100 > SUBSETS_TO * percent
-    rows = index.filter(partner_above).select("set_id", "n", "need", F.explode("shingles").alias("key"))
-    of_key = Window.partitionBy("key")
-    shared = stored(
-        rows.withColumns({"df": F.count("*").over(of_key), "low": F.min("set_id").over(of_key), "high": F.max("set_id").over(of_key)})
-        .filter("low <> high").select("key", "set_id", "n", "need", "df"), "shared_shingles").distinct()
+    # Two very small sets meet in a subset; single shingles are for sets with a larger partner.
+    rows = sets.filter(F.col("n") * 100 > SUBSETS_TO * percent).select("set_id", "n", F.explode("shingles").alias("key"))
+    df = F.count("*").over(Window.partitionBy("key"))
     of_set = Window.partitionBy("set_id")
-    rarest = (shared.withColumns({"rank": F.row_number().over(of_set.orderBy("df", "key")), "own": F.count("*").over(of_set)})
-              .filter("rank <= own - need + 1").select("key", "set_id", "n"))
-    return rarest.union(_subset_keys(index).distinct().select("key", "set_id", "n"))
+    return (rows.withColumn("df", df).filter("df > 1")
+            .withColumns({"room": F.count("*").over(of_set) - F.row_number().over(of_set.orderBy("df", "key")) + 1,
+                          "centre": F.sum("df").over(of_set) / F.col("n")})
+            .filter(F.col("room") * 100 >= F.col("n") * percent).select("key", "set_id", "n", "room", "centre")
+            .union(_subset_keys(sets).select("key", "set_id", "n", F.col("n").alias("room"), F.lit(0.0).alias("centre"))))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -124,15 +129,40 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("common") >= percent * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
 
 
+def _link(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All components of similar sets: ``vertex, root``.
+
+    Copies and edited copies gather around a text that shares most with the
+    others.  So every entry is first compared with its key's most central
+    set, one comparison for each member of a group.  Only sets that this
+    leaves in different components are then compared with each other.
+    """
+    def similar(entries: DataFrame, others: DataFrame, apart: str) -> DataFrame:
+        others = others.select("key", *(F.col(c).alias(f"{c}_b") for c in others.columns if c != "key"))
+        # At their first common key, two sets have no more in common than either has entries left.
+        possible = F.least("room", "room_b") * (100 + percent) >= percent * (F.col("n") + F.col("n_b"))
+        pairs = entries.join(others, "key").filter(apart).filter(possible)
+        pairs = pairs.select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b")).distinct()
+        return stored(_similar(pairs, sets, percent), "links")
+
+    alone = postings.withColumn("root", F.col("set_id"))
+    centres = alone.groupBy("key").agg(F.max(F.struct("centre", "set_id", "n", "room", "root")).alias("c")).select("key", "c.*")
+    links = similar(alone, centres, "set_id <> set_id_b")
+    roots = components(postings.sparkSession, links)
+    placed = postings.join(roots.withColumnRenamed("vertex", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
+    left = stored(placed.join(open_keys, "key", "left_semi"), "open_postings")
+    more = similar(left, left, "root <> root_b and set_id < set_id_b")
+    return roots if more.isEmpty() else components(postings.sparkSession, links.union(more))
+
+
 def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS,
                    percent: int = SIMILARITY_PERCENT, whole_sets_to: int = WHOLE_SETS_TO) -> DataFrame:
     """Every document with its number of distinct shingles and the smallest id reachable by links.
 
     Two documents link if 100 * common >= ``percent`` * all of their distinct
-    shingles.  Documents with equal sets are one vertex.  Vertices that share
-    an index key are first compared with the key's smallest vertex; only those
-    that this leaves in different components are then compared with each
-    other, so a group of thousands of copies costs one comparison each.
+    shingles.  Documents with equal sets are one vertex.  Large groups
+    of copies are linked through a central member, not through all their pairs.
 
     Returns ``id_col, n_shingles, component_id``, one row for each input row.
     A null, empty or blank text has no shingles and links with nothing.  A
@@ -144,25 +174,11 @@ def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     of_documents = f"id {texts.schema['id'].dataType.simpleString()}, n long, set_id long"
     members = stored(texts.mapInArrow(_pass("documents", size, percent, whole_sets_to), of_documents), "members")
 
-    postings = stored(_postings(texts, size, percent, whole_sets_to), "postings")
-    first = postings.groupBy("key").agg(F.min("set_id").alias("b"), F.min_by("n", "set_id").alias("nb"))
-    fits = 100 * F.least("n", "nb") >= percent * F.greatest("n", "nb")
-    stars = postings.join(first, "key").filter("set_id <> b").filter(fits).select(F.col("set_id").alias("a"), "b").distinct()
-    wanted = broadcast_if_small(stored(postings.select("set_id").distinct(), "wanted"), 8)
+    wanted = broadcast_if_small(stored(_candidate_sets(texts, size, percent, whole_sets_to), "candidates"), 8)
     sets = stored(texts.mapInArrow(_pass("sets", size, percent, whole_sets_to), _SETS)
-                  .join(wanted, "set_id", "left_semi").select("set_id", "shingles").dropDuplicates(["set_id"]), "sets")
-    links = stored(_similar(stars, sets, percent), "links")
-
-    roots = components(spark, links)
-    placed = postings.join(roots.withColumnRenamed("vertex", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
-    left = stored(placed.join(open_keys, "key", "left_semi"), "open_postings")
-    other = left.select("key", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("root_b"))
-    rest = (left.join(other, "key").filter("root <> root_b and set_id < b").filter(fits)
-            .select(F.col("set_id").alias("a"), "b").distinct())
-    more = stored(_similar(rest, sets, percent), "links")
-    if not more.isEmpty():
-        roots = components(spark, links.union(more))
+                  .join(wanted, "set_id", "left_semi").select("set_id", "n", "shingles").dropDuplicates(["set_id"]), "sets")
+    postings = stored(_postings(sets, percent), "postings")
+    roots = _link(postings, sets, percent)
 
     joined = stored(members.join(roots.withColumnRenamed("vertex", "set_id"), "set_id", "left")
                     .select("id", "n", F.coalesce("root", "set_id").alias("root")), "placed_members")
