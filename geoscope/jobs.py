@@ -40,11 +40,20 @@ def _path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _reported(result: DataFrame, job: str, write) -> DataFrame:
+    """Stores a result once in a fresh shared folder and writes the report file from the stored table."""
+    folder = new_work_dir(result.sparkSession, job)
+    result.write.parquet(f"{folder}/table")
+    stored = result.sparkSession.read.schema(result.schema).parquet(f"{folder}/table")
+    write(stored, f"{folder}/report")
+    return stored
+
+
 # ---- corpus and country reports --------------------------------------------------------------
 
 def corpus_profile(spark, data_dir):
     """Eleven statistics of the whole corpus."""
-    return reports.corpus_profile(_posts(spark, data_dir))
+    return _reported(reports.corpus_profile(_posts(spark, data_dir)), "corpus_profile", reports.write_profile)
 
 
 def sql_profile(spark, data_dir):
@@ -54,7 +63,7 @@ def sql_profile(spark, data_dir):
 
 def profile_lines(spark, data_dir):
     """The corpus profile as eleven ``(position, metric, value)`` rows in report order."""
-    return reports.profile_lines(_posts(spark, data_dir))
+    return _reported(reports.profile_lines(_posts(spark, data_dir)), "profile_lines", reports.write_profile_lines)
 
 
 def country_profile(spark, data_dir):
@@ -64,12 +73,12 @@ def country_profile(spark, data_dir):
 
 def posts_by_country(spark, data_dir):
     """Posts per exact country name, with position by count desc, then name."""
-    return reports.posts_by_country(_posts(spark, data_dir))
+    return _reported(reports.posts_by_country(_posts(spark, data_dir)), "posts_by_country", reports.write_posts_by_country)
 
 
 def country_centroids(spark, data_dir):
     """Mean latitude and longitude of countries with more than ``more_than`` rows."""
-    return reports.country_centroids(_posts(spark, data_dir))
+    return _reported(reports.country_centroids(_posts(spark, data_dir)), "country_centroids", reports.write_country_centroids)
 
 
 def place_centroids(spark, data_dir):
@@ -79,12 +88,12 @@ def place_centroids(spark, data_dir):
 
 def local_hour_histogram(spark, data_dir):
     """Posts per (country, local hour); the hour uses each post's own UTC offset."""
-    return reports.local_hour_histogram(_posts(spark, data_dir))
+    return _reported(reports.local_hour_histogram(_posts(spark, data_dir)), "local_hour_histogram", reports.write_local_hour_histogram)
 
 
 def city_ranking(spark, data_dir):
     """All cities of a country by post count, with position (count desc, name asc)."""
-    return reports.city_ranking(_posts(spark, data_dir))
+    return _reported(reports.city_ranking(_posts(spark, data_dir)), "city_ranking", reports.write_city_ranking)
 
 
 def city_ranking_by_country(spark, data_dir):
@@ -190,12 +199,12 @@ def duplicate_summary(spark, data_dir):
 
 def top_terms(spark, data_dir):
     """The k commonest lower-cased words of a country's posts (any place type)."""
-    return words.top_terms(_posts(spark, data_dir), _stops(spark, data_dir))
+    return _reported(words.top_terms(_posts(spark, data_dir), _stops(spark, data_dir)), "top_terms", words.write_top_terms)
 
 
 def top_city_terms(spark, data_dir):
     """The busiest cities, each with its post count and its k commonest words."""
-    return words.top_city_terms(_posts(spark, data_dir), _stops(spark, data_dir))
+    return _reported(words.top_city_terms(_posts(spark, data_dir), _stops(spark, data_dir)), "top_city_terms", lambda top, path: words.write_city_term_lines(words.city_term_lines(top), path))
 
 
 def top_city_terms_lowercase(spark, data_dir):
@@ -205,7 +214,7 @@ def top_city_terms_lowercase(spark, data_dir):
 
 def city_term_lines(spark, data_dir):
     """One tab-separated line per city of a busiest-city word report."""
-    return words.city_term_lines(words.top_city_terms(_posts(spark, data_dir), _stops(spark, data_dir)))
+    return _reported(words.city_term_lines(words.top_city_terms(_posts(spark, data_dir), _stops(spark, data_dir))), "city_term_lines", words.write_city_term_lines)
 
 
 def top_terms_by_country(spark, data_dir):
@@ -257,7 +266,7 @@ def read_stop_words(spark, data_dir):
 
 def classify_place(spark, data_dir):
     """The winning place(s) of each query under unsmoothed naive Bayes trained on all posts."""
-    return classifier.classify_place(_posts(spark, data_dir), _queries(spark, data_dir))
+    return _reported(classifier.classify_place(_posts(spark, data_dir), _queries(spark, data_dir)), "classify_place", lambda answers, path: classifier.write_predictions(classifier.prediction_lines(answers), path))
 
 
 def classify_place_lowercase_query(spark, data_dir):
@@ -280,6 +289,11 @@ def place_scores(spark, data_dir):
     return classifier.place_scores(_posts(spark, data_dir), _queries(spark, data_dir))
 
 
+def classify_place_top_n(spark, data_dir):
+    """The ten most likely places of each query with their log scores."""
+    return classifier.top_places(_posts(spark, data_dir), _queries(spark, data_dir))
+
+
 def best_score(spark, data_dir):
     """Per answered query, the best log score and how many classes tie at it."""
     return classifier.best_score(_posts(spark, data_dir), _queries(spark, data_dir))
@@ -307,12 +321,14 @@ def place_priors(spark, data_dir):
 
 def place_term_doc_freq(spark, data_dir):
     """Rows of each class whose lower-cased text holds each token: ``(class, term, doc_freq)``."""
-    return classifier.class_doc_freq(_posts(spark, data_dir))
+    model = new_work_dir(spark, "place_model")
+    classifier.save_model(classifier.fit(_posts(spark, data_dir)), model)
+    return classifier.load_model(spark, model).doc_freq
 
 
 def prediction_lines(spark, data_dir):
     """One line per answered query: tied classes ascending, tab-separated, then the score."""
-    return classifier.prediction_lines(classify_place(spark, data_dir))
+    return _reported(classifier.prediction_lines(classifier.classify_place(_posts(spark, data_dir), _queries(spark, data_dir))), "prediction_lines", classifier.write_predictions)
 
 
 def place_classifier_evaluation(spark, data_dir):
@@ -324,7 +340,9 @@ def place_classifier_evaluation(spark, data_dir):
 
 def ingest_post_lines(spark, data_dir):
     """Typed posts from the good lines; bad lines are dropped."""
-    return feed.ingest_post_lines(_lines(spark, data_dir))
+    out = new_work_dir(spark, "ingest_post_lines")
+    feed.write_ingest(_lines(spark, data_dir), out)
+    return feed.read_ingested_posts(spark, out)
 
 
 def read_posts_strict(spark, data_dir):
@@ -344,7 +362,10 @@ def quarantine_post_lines(spark, data_dir):
 
 def export_post_lines(spark, data_dir):
     """Typed posts as raw feed lines: 13 fields joined by tabs, null as an empty field."""
-    return sinks.export_post_lines(_posts(spark, data_dir))
+    out = new_work_dir(spark, "export_post_lines")
+    posts = _posts(spark, data_dir)
+    sinks.write_post_lines(posts, out)
+    return spark.read.text(out, lineSep="\n").toDF(*sinks.export_post_lines(posts).columns)
 
 
 def incremental_posts_by_country(spark, data_dir):
@@ -443,7 +464,7 @@ def stream_hourly_post_counts(spark, data_dir):
     work = new_work_dir(spark, "stream_hourly_post_counts")
     _await(streams.hourly_post_counts(posts_stream(spark, _path(data_dir, "geoposts")), f"{work}/out",
                                       f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    return streams.read_hourly_post_counts(spark, f"{work}/out")
 
 
 def stream_ingest_post_lines(spark, data_dir):

@@ -1,26 +1,15 @@
 """Reusable DataFrame operators: rankings, joins and the term pipeline."""
 
-from geoscope.operators.balance import spread_for_row_work
-from geoscope.operators.joins import (
-    BROADCAST_MAX_ROWS,
-    bounded_broadcast,
-    estimated_bytes,
-    fits_broadcast,
-    remove_stop_words,
-)
+from geoscope.operators.joins import remove_stop_words
 from geoscope.operators.posts import (
-    count_by_key,
-    count_by_keys,
-    distinct_values,
-    filter_country,
     filter_country_place_type,
     having_count,
     keep_places,
-    ratio,
 )
 from geoscope.operators.ranking import (
     best_with_ties,
     count_over,
+    global_position,
     top_k,
     top_k_per_group,
     with_position,
@@ -37,27 +26,18 @@ from geoscope.operators.terms import (
 )
 
 __all__ = [
-    "BROADCAST_MAX_ROWS",
-    "count_by_key",
-    "count_by_keys",
-    "distinct_values",
-    "estimated_bytes",
-    "filter_country",
     "filter_country_place_type",
-    "fits_broadcast",
     "having_count",
     "keep_places",
-    "ratio",
     "best_with_ties",
-    "bounded_broadcast",
     "count_over",
+    "global_position",
     "document_terms",
     "explode_place_terms",
     "explode_terms",
     "filter_short_terms",
     "filter_terms",
     "remove_stop_words",
-    "spread_for_row_work",
     "report_terms",
     "term_counts",
     "top_k",

@@ -1,58 +1,14 @@
-"""Joins against small tables, broadcast only behind a proven size bound."""
+"""Joins against lookup tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bound on rows of a table broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The bound is checked with a capped count (it reads at most
-    ``max_rows + 1`` rows).  A larger table is returned unhinted, so the
-    planner falls back to a shuffled join.
-    """
-    if small.isStreaming:
-        return small
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes for stored tables); no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-_SIZE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
-               "t": 1 << 40, "tb": 1 << 40}
-
-
-def parse_bytes(text: str) -> int:
-    """A Spark size setting (``10485760b``, ``10MB``, ``-1``) in bytes."""
-    t = str(text).strip().lower()
-    digits = t.lstrip("-0123456789")
-    number = t[: len(t) - len(digits)] if digits else t
-    return int(number) * _SIZE_UNITS.get(digits or "b", 1)
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """True when ``df``'s estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    This is the planner's own broadcast test, evaluated up front so a caller
-    can also choose where to place the join.  Use it on stored tables, whose
-    estimate comes from their file sizes.
-    """
-    threshold = parse_bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    return 0 < threshold and estimated_bytes(df) <= threshold
-
-
-def remove_stop_words(terms: DataFrame, stop_words: DataFrame, term_col: str = "term",
-                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def remove_stop_words(terms: DataFrame, stop_words: DataFrame, term_col: str = "term") -> DataFrame:
     """Drops tokens equal to a stop entry, exactly and case-sensitively (keeps repeats).
 
-    Repeated stop entries change nothing in an anti join, so the list is not deduplicated.
+    Repeated stop entries change nothing in an anti join, so the list is not
+    deduplicated.  Spark broadcasts the list if its size allows.
     """
     stops = stop_words.select(F.col("term").alias(term_col)).filter(F.col(term_col).isNotNull())
-    return terms.join(bounded_broadcast(stops, max_rows), term_col, "left_anti")
+    return terms.join(stops, term_col, "left_anti")

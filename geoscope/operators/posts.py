@@ -34,13 +34,9 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).distinct()
 
 
-def keep_places(posts: DataFrame, places: DataFrame, max_places: int) -> DataFrame:
-    """Posts of the listed places, by a broadcast semi join.
-
-    ``places`` must be bounded by construction (a top-k result of at most
-    ``max_places`` rows), which is what makes broadcasting it safe.
-    """
-    return posts.join(F.broadcast(places.select("place_name").limit(max_places)), "place_name", "left_semi")
+def keep_places(posts: DataFrame, places: DataFrame) -> DataFrame:
+    """Posts of the listed places."""
+    return posts.join(places.select("place_name"), "place_name", "left_semi")
 
 
 def ratio(a, b) -> Column:

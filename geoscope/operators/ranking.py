@@ -9,9 +9,7 @@ historical behaviour.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest k accepted for top-k operators whose result is broadcast or kept on one task.
-MAX_TOP_K = 100_000
-
+from geoscope.sources.workdir import new_work_dir
 
 def count_over(*keys) -> Column:
     """Rows per key, as a window column (no extra aggregation round trip)."""
@@ -19,49 +17,36 @@ def count_over(*keys) -> Column:
 
 
 def with_position(counts: DataFrame, count_col: str, name_col: str, position_col: str = "position",
-                  group_cols=(), name_descending: bool = False, distributed: bool | None = None) -> DataFrame:
+                  group_cols=(), name_descending: bool = False) -> DataFrame:
     """Adds a 1-based position: ``count_col`` descending, then ``name_col`` ascending
     (descending with ``name_descending``), within each group of ``group_cols``.
 
-    Used on aggregated results (one row per country, city, ...).  A global
-    ascending-name ranking of a table larger than the broadcast size estimate
-    (or with ``distributed=True``) is computed without a single-task sort; see
-    :func:`distributed_position`.
+    Without groups it sorts all rows in one task, so use it there on top-k
+    results only; :func:`global_position` ranks whole tables.
     """
-    if not group_cols and not name_descending:
-        if distributed is None:
-            from geoscope.operators.joins import fits_broadcast
-
-            distributed = not fits_broadcast(counts)
-        if distributed:
-            return distributed_position(counts, count_col, name_col, position_col)
     name = F.desc_nulls_last(name_col) if name_descending else F.asc_nulls_first(name_col)
     spec = Window.partitionBy(*group_cols) if group_cols else Window
     order = spec.orderBy(F.desc(count_col), name)
     return counts.withColumn(position_col, F.row_number().over(order).cast("long"))
 
 
-def distributed_position(counts: DataFrame, count_col: str, name_col: str, position_col: str = "position",
-                         prefix_len: int = 2) -> DataFrame:
-    """Global position by (count descending, name ascending) without sorting all keys in one task.
+def global_position(counts: DataFrame, count_col: str, name_col: str, position_col: str = "position") -> DataFrame:
+    """Global position by (count descending, name ascending, null name first), without one task sorting all rows.
 
-    Keys are bucketed by (count, first ``prefix_len`` characters of the name);
-    buckets in (count desc, prefix asc) order hold keys in global order,
-    because a shorter or smaller prefix never sorts after a longer or larger
-    one.  The rows ahead of each bucket come from a window over the small
-    bucket summary, and keys are numbered within their bucket in parallel.
-    Null names form their own bucket, first within their count.
+    Rows are dealt over ranges of that order and stored once with their range
+    number; each range then numbers its own rows from the size of those ahead.
     """
-    bucket = F.struct(F.col(name_col).isNotNull().alias("present"),
-                      F.coalesce(F.substring(F.col(name_col), 1, prefix_len), F.lit("")).alias("prefix"))
-    keyed = counts.withColumn("_bucket", bucket)
-    sizes = keyed.groupBy(count_col, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    ahead = Window.orderBy(F.desc(count_col), F.asc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(count_col, "_bucket", F.coalesce(F.sum("_size").over(ahead), F.lit(0)).alias("_ahead"))
-    within = Window.partitionBy(count_col, "_bucket").orderBy(F.asc_nulls_first(name_col))
-    ranked = keyed.join(offsets, [count_col, "_bucket"]).withColumn(
-        position_col, (F.col("_ahead") + F.row_number().over(within)).cast("long"))
-    return ranked.select(*counts.columns, position_col)
+    spark = counts.sparkSession
+    order = [F.desc(count_col), F.asc_nulls_first(name_col)]
+    path = new_work_dir(spark, "positions")
+    counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    # One row for each range.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+             .select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_ahead")))
+    own = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return stored.join(ahead, "_range").select(*counts.columns, (F.col("_ahead") + own).cast("long").alias(position_col))
 
 
 def top_k(counts: DataFrame, count_col: str, name_col: str, k: int, position_col: str = "position") -> DataFrame:
@@ -100,5 +85,5 @@ def best_with_ties(scores: DataFrame, group_col: str, score_col: str, rel: float
 
 
 def _check_k(k: int) -> None:
-    if not isinstance(k, int) or k < 1 or k > MAX_TOP_K:
-        raise ValueError(f"k must be an integer in 1..{MAX_TOP_K}, got {k!r}")
+    if not isinstance(k, int) or k < 1:
+        raise ValueError(f"k must be a positive integer, got {k!r}")

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoscope.functions.text import lowercase, tokenize, utf16_length_at_least
-from geoscope.operators.balance import spread_for_row_work
 from geoscope.operators.joins import remove_stop_words
 
 
 def explode_terms(posts: DataFrame, keys=(), text_col: str = "tweet_text", lower: bool = False,
                   with_index: bool = False) -> DataFrame:
     """One row per token occurrence: ``(*keys, term)``, or with ``token_index``."""
-    narrow = spread_for_row_work(posts.select(*keys, text_col))
+    narrow = posts.select(*keys, text_col)
     text = lowercase(F.col(text_col)) if lower else F.col(text_col)
     if with_index:
         return narrow.select(*keys, F.posexplode(tokenize(text)).alias("token_index", "term"))
@@ -48,7 +47,7 @@ def term_counts(terms: DataFrame, keys=(), count_col: str = "n") -> DataFrame:
 
 def document_terms(posts: DataFrame, keys=(), text_col: str = "tweet_text", lower: bool = True) -> DataFrame:
     """One row per distinct token of each post: ``(*keys, term)``."""
-    narrow = spread_for_row_work(posts.select(*keys, text_col))
+    narrow = posts.select(*keys, text_col)
     text = lowercase(F.col(text_col)) if lower else F.col(text_col)
     return narrow.select(*keys, F.explode(F.array_distinct(tokenize(text))).alias("term"))
 

@@ -13,7 +13,12 @@ def dedup_posts(posts: DataFrame) -> DataFrame:
 
 def duplicate_summary(posts: DataFrame) -> DataFrame:
     """Rows, distinct rows, repeats and rows that occur more than once, from one aggregation."""
-    summary = dedup_posts(posts).agg(
+    typed = dict(posts.dtypes)
+    # Equal posts have equal digests, so whole posts need not move; -0.0 counts as 0.0.
+    values = [F.when(F.col(c) == 0.0, 0.0).otherwise(F.col(c)).alias(c) if typed[c] == "double" else F.col(c) for c in POST_COLUMNS]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256))
+    copies = posts.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("n_copies"))
+    summary = copies.agg(
         F.coalesce(F.sum("n_copies"), F.lit(0)).cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
         F.count_if(F.col("n_copies") > 1).alias("n_repeated_groups"),

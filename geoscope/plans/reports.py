@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geoscope.functions.clock import local_hour
 from geoscope.functions.text import code_point_length, token_count, utf16_length
 from geoscope.operators.posts import filter_country_place_type, having_count
-from geoscope.operators.ranking import with_position
+from geoscope.operators.ranking import global_position, with_position
 from geoscope.sources.sinks import register_view, write_lines, write_tsv
 
 PROFILE_METRICS = [
@@ -93,7 +93,11 @@ def write_corpus_profile(posts: DataFrame, path: str) -> None:
 
     Counts are written as integers and coordinates as doubles; a null value is an empty line.
     """
-    prof = corpus_profile(posts)
+    write_profile(corpus_profile(posts), path)
+
+
+def write_profile(prof: DataFrame, path: str) -> None:
+    """Writes a computed profile as eleven lines."""
     rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.col(m).cast("string").alias("value"))
                      for i, m in enumerate(PROFILE_METRICS)])
     write_tsv(prof.select(F.inline(rows)), ["value"], path, order_by=["position"])
@@ -138,7 +142,7 @@ def sql_profile(posts: DataFrame, view: str = "tweets") -> DataFrame:
 def posts_by_country(posts: DataFrame) -> DataFrame:
     """Posts per exact country name, with position by count desc, then name."""
     counts = posts.groupBy("country_name").agg(F.count(F.lit(1)).alias("n_posts"))
-    return with_position(counts, "n_posts", "country_name")
+    return global_position(counts, "n_posts", "country_name")
 
 
 def write_posts_by_country(result: DataFrame, path: str) -> None:
@@ -197,7 +201,7 @@ def city_counts(posts: DataFrame, country: str = "US", place_type: str = "city")
 
 def city_ranking(posts: DataFrame, country: str = "US", place_type: str = "city") -> DataFrame:
     """All cities of a country by post count, with position (count desc, name asc)."""
-    return with_position(city_counts(posts, country, place_type), "n_posts", "place_name")
+    return global_position(city_counts(posts, country, place_type), "n_posts", "place_name")
 
 
 def write_city_ranking(result: DataFrame, path: str) -> None:
@@ -268,10 +272,5 @@ def post_text_metrics(posts: DataFrame) -> DataFrame:
     )
 
 
-def write_report(result: DataFrame, cols, path: str, order_by=None) -> None:
-    """Writes any report as tab-separated lines to one file in a new folder."""
-    write_tsv(result, cols, path, order_by=order_by)
-
-
 def write_profile_lines(result: DataFrame, path: str) -> None:
     write_lines(result.withColumn("line", F.col("value").cast("string")), path, "line", order_by=["position"])

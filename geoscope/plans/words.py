@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoscope.operators.posts import keep_places
-from geoscope.operators.ranking import MAX_TOP_K, top_k, top_k_per_group, with_position
+from geoscope.operators.ranking import top_k, top_k_per_group, with_position
 from geoscope.operators.terms import document_terms, explode_terms, filter_terms, report_terms, term_counts
 from geoscope.plans.reports import city_counts, us_cities
 from geoscope.sources.sinks import guard_text, write_lines, write_tsv
+from geoscope.sources.workdir import new_work_dir
 
 
 def term_frequencies(posts: DataFrame, stop_words: DataFrame, lower: bool = True, min_len: int = 2) -> DataFrame:
@@ -61,38 +62,24 @@ def top_terms_per_city(posts: DataFrame, stop_words: DataFrame, country: str = "
         "place_name", F.col("rank").cast("int").alias("rank"), "term", "n")
 
 
-# Up to this many busiest cities are listed literally in the scan filter; more use a broadcast semi join.
-MAX_LITERAL_CITIES = 1000
-
-
 def top_city_terms(posts: DataFrame, stop_words: DataFrame, country: str = "US", place_type: str = "city",
                    n_cities: int = 5, k: int = 10, min_len: int = 2, lower: bool = False) -> DataFrame:
     """The busiest cities, each with its post count and its k commonest words.
 
-    Cities are the ``n_cities`` greatest ``(n_posts, place_name)`` pairs, a
-    list bounded by construction.  For a short list it is computed first
-    (one small job) and the names become an ``IN`` filter that reaches the
-    Parquet scan, so only those cities' posts are read and tokenised; a long
-    list is applied as a broadcast semi join.  A city with no surviving word
-    keeps one row with null rank, term and n.
+    Cities are the ``n_cities`` greatest ``(n_posts, place_name)`` pairs.
+    They are found and stored first, and only their posts are tokenised.  A
+    city with no surviving word keeps one row with null rank, term and n.
     """
-    if n_cities > MAX_TOP_K:
-        raise ValueError(f"n_cities must be at most {MAX_TOP_K}")
-    ranked_cities = (city_counts(posts, country, place_type)
-                     .orderBy(F.desc("n_posts"), F.desc("place_name")).limit(n_cities))
-    cities = us_cities(posts, country, place_type)
-    if n_cities <= MAX_LITERAL_CITIES:
-        best = ranked_cities.collect()
-        listed = posts.sparkSession.createDataFrame([(r.place_name, r.n_posts) for r in best],
-                                                    "place_name string, n_posts long")
-        cities = cities.filter(F.col("place_name").isin([r.place_name for r in best]))
-    else:
-        listed = ranked_cities
-        cities = keep_places(cities, listed, n_cities)
+    spark = posts.sparkSession
+    path = new_work_dir(spark, "busiest_cities")
+    (city_counts(posts, country, place_type).orderBy(F.desc("n_posts"), F.desc("place_name")).limit(n_cities)
+     .write.parquet(path))
+    listed = spark.read.parquet(path)
+    cities = keep_places(us_cities(posts, country, place_type), listed)
     terms = term_counts(report_terms(cities, stop_words, keys=["place_name"], lower=lower, min_len=min_len),
                         keys=["place_name"])
     ranked = top_k_per_group(terms, ["place_name"], "n", "term", k)
-    return (F.broadcast(listed).join(ranked, "place_name", "left")
+    return (listed.join(ranked, "place_name", "left")
             .select("place_name", "n_posts", F.col("rank").cast("int").alias("rank"), "term", "n"))
 
 

@@ -1,10 +1,9 @@
 """Loading the Parquet tables a job reads, and the stop list and queries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoscope.functions.text import lowercase, tokenize
-from geoscope.operators.ranking import count_over
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,4 +30,4 @@ def query_terms(queries: DataFrame, lowercase_query: bool = False) -> DataFrame:
     """
     text = lowercase(F.col("text")) if lowercase_query else F.col("text")
     terms = queries.select("query_id", F.explode(tokenize(text)).alias("term")).distinct()
-    return terms.withColumn("n_terms", count_over("query_id"))
+    return terms.withColumn("n_terms", F.count(F.lit(1)).over(Window.partitionBy("query_id")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from geoscope.functions.clock import local_hour
 from geoscope.functions.text import token_count, utf16_length
-from geoscope.operators.ranking import top_k, with_position
+from geoscope.operators.ranking import global_position, top_k
 from geoscope.operators.terms import report_terms
 from geoscope.plans import classifier
 from geoscope.plans.reports import truncated_mean, us_cities
@@ -60,7 +60,7 @@ def posts_by_country(posts: DataFrame, out: str, checkpoint: str, available_now:
 
 
 def read_posts_by_country(spark: SparkSession, out: str) -> DataFrame:
-    return with_position(spark.read.parquet(out), "n_posts", "country_name")
+    return global_position(spark.read.parquet(out), "n_posts", "country_name")
 
 
 def local_hour_histogram(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True):
@@ -78,7 +78,7 @@ def city_ranking(posts: DataFrame, out: str, checkpoint: str, country: str = "US
 
 
 def read_city_ranking(spark: SparkSession, out: str) -> DataFrame:
-    return with_position(spark.read.parquet(out), "n_posts", "place_name")
+    return global_position(spark.read.parquet(out), "n_posts", "place_name")
 
 
 def top_terms(posts: DataFrame, stop_words: DataFrame, out: str, checkpoint: str, country: str = "US",
@@ -189,7 +189,7 @@ def row_digest(cols) -> Column:
     Equal rows give equal digests; ``-0.0`` is written as ``0.0`` so doubles
     compare as Spark's grouping compares them.
     """
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256))
 
 
 def dedup_posts(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True):
@@ -209,23 +209,30 @@ def dedup_posts(posts: DataFrame, out: str, checkpoint: str, available_now: bool
     return _start(writer, available_now)
 
 
-def hourly_post_counts(posts: DataFrame, out: str, checkpoint: str, delay: str = "6 hours",
-                       available_now: bool = True):
-    """Posts per country in one-hour event-time windows, emitted once the watermark closes them.
+def hourly_post_counts(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Counts posts per country in one-hour event-time windows, a part for each micro-batch.
 
-    Posts later than ``delay`` behind the newest event time seen are dropped
-    by the watermark; windows still open when the stream stops are not
-    emitted yet.
+    No post is dropped, however late: it adds to its window's part of the
+    batch it arrives in.  A replayed batch replaces its own part.  Read the
+    sums with :func:`read_hourly_post_counts`.
     """
-    timed = posts.select("country_name", F.timestamp_millis("utc_time").alias("event_time"))
-    agg = (timed.withWatermark("event_time", delay)
-           .groupBy(F.window("event_time", "1 hour"), "country_name")
-           .agg(F.count(F.lit(1)).alias("n_posts"))
-           .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                   "country_name", "n_posts"))
-    writer = (agg.writeStream.outputMode("append").format("parquet").option("path", out)
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.select("country_name", F.timestamp_millis("utc_time").alias("event_time"))
+        parts = (timed.groupBy(F.window("event_time", "1 hour").alias("w"), "country_name")
+                 .agg(F.count(F.lit(1)).alias("n_posts"), F.max("event_time").alias("newest"))
+                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "country_name", "n_posts", "newest"))
+        _partitioned_by_batch(parts, batch_id, out)
+
+    return _start(posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+
+
+def read_hourly_post_counts(spark: SparkSession, out: str, delay: str = "6 hours") -> DataFrame:
+    """Posts per window and country; ``closed`` once the newest event is ``delay`` past the window's end."""
+    parts = spark.read.schema("window_start timestamp, window_end timestamp, country_name string, n_posts long, newest timestamp").parquet(out)
+    counts = parts.groupBy("window_start", "window_end", "country_name").agg(F.sum("n_posts").alias("n_posts"))
+    newest = parts.agg(F.max("newest").alias("newest"))
+    closed = F.col("window_end") <= F.col("newest") - F.expr(f"interval {delay}")
+    return counts.crossJoin(newest).select("window_start", "window_end", "country_name", "n_posts", closed.alias("closed"))
 
 
 # ---- ingest and classification ---------------------------------------------------------------
@@ -270,5 +277,6 @@ def classify_queries(queries: DataFrame, model_path: str, out: str, checkpoint:
     return _start(writer, available_now)
 
 
-def read_answers(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).drop("batch_id")
+def read_answers(spark: SparkSession, out: str, class_col: str = "place_name") -> DataFrame:
+    """All answers so far; none if no query has had one."""
+    return spark.read.schema(f"query_id long, `{class_col}` string, log_score double, score double, batch_id int").parquet(out).drop("batch_id")

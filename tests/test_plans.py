@@ -42,7 +42,7 @@ def test_profile_reads_disjoint_columns(spark, data_root):
 
 
 def test_filters_reach_the_scan(spark, data_root):
-    plan = _plan(reports.city_ranking(_posts(spark, data_root)))
+    plan = _plan(reports.city_counts(_posts(spark, data_root)))
     assert "PushedFilters: [IsNotNull(country_code), IsNotNull(place_type), EqualTo(country_code,US)" in plan
 
 
@@ -52,6 +52,4 @@ def test_stop_list_is_broadcast_and_city_top_k_is_map_side(spark, data_root):
     plan = _plan(words.top_city_terms(posts, stops))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert "WindowGroupLimit" in plan
-    # The five cities are known before the scan, so their names are pushed into it.
-    assert "PushedFilters: [IsNotNull(country_code), IsNotNull(place_type), EqualTo(country_code,US), " \
-           "EqualTo(place_type,city), In(place_name," in plan
+    assert "LeftSemi" in plan

@@ -150,7 +150,7 @@ def test_named_post_operators(spark, mini):
     assert ops.having_count(ops.count_by_key(mini, "country_name"), "n", 1).count() == 1
     assert ops.distinct_values(mini, "username").count() == 6
     top = mini.select("place_name").distinct().orderBy("place_name").limit(2)
-    assert ops.keep_places(mini, top, 2).count() == 4
+    assert ops.keep_places(mini, top).count() == 4
 
 
 def test_user_travel_report(spark):
@@ -180,21 +180,18 @@ def test_same_answers_without_ansi_mode(spark, mini, mini_stops):
         spark.conf.set("spark.sql.ansi.enabled", old)
 
 
-def test_distributed_position_equals_single_window(spark, data_root):
+def test_global_position_equals_single_window(spark, data_root):
     import random
 
-    from geoscope.operators.ranking import with_position
+    from geoscope.operators.ranking import global_position, with_position
 
     rng = random.Random(7)
-    names = [None, "", "a", "ab", "abc", "b", "B", "é", "é", "\U0001F600", "zz", "z"] + [
+    names = [None, "", "a", "ab", "abc", "b", "B", "é", "é", "\U0001F600", "zz", "z"] + [
         "".join(rng.choice("abcxyz") for _ in range(rng.randint(0, 4))) + str(i) for i in range(300)]
     rows = [(n, rng.choice([1, 1, 1, 2, 3, 7])) for n in names]
     counts = spark.createDataFrame(rows, "name string, n long")
-    single = sorted((tuple(r) for r in with_position(counts, "n", "name", distributed=False).collect()), key=repr)
-    spread = sorted((tuple(r) for r in with_position(counts, "n", "name", distributed=True).collect()), key=repr)
-    assert single == spread
-    assert sorted(r[2] for r in spread) == list(range(1, len(rows) + 1))
+    single = sorted((tuple(r) for r in with_position(counts, "n", "name").collect()), key=repr)
+    assert sorted((tuple(r) for r in global_position(counts, "n", "name").collect()), key=repr) == single
     real = reports.city_counts(spark.read.parquet(f"{data_root}/sf0.01/geoposts.parquet"))
-    spread_real = with_position(real, "n_posts", "place_name", distributed=True).collect()
-    single_real = with_position(real, "n_posts", "place_name", distributed=False).collect()
-    assert sorted(tuple(r) for r in spread_real) == sorted(tuple(r) for r in single_real)
+    assert (sorted(tuple(r) for r in global_position(real, "n_posts", "place_name").collect())
+            == sorted(tuple(r) for r in with_position(real, "n_posts", "place_name").collect()))

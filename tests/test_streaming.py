@@ -85,22 +85,22 @@ def test_classify_stream_matches_batch(spark, scratch, mini):
     assert _rows(jobs.read_answers(spark, out)) == _rows(classifier.classify_place(mini, queries))
 
 
-def test_hourly_windows_close_with_watermark(spark, scratch):
+def test_hourly_windows_keep_late_posts(spark, scratch):
     src = f"{scratch}/in"
     hour = 3_600_000
     base = 1_704_067_200_000
     rows1 = [(base + 10, "A"), (base + 20, "A"), (base + hour + 5, "B")]
-    rows2 = [(base + 30 * hour, "A")]  # moves the watermark to base + 28 hours
-    rows3 = [(base + 31 * hour, "A")]  # this batch evicts and emits the first two windows
-    rows4 = [(base + 5, "A")]  # arrives after its window was emitted: dropped
+    rows2 = [(base + 30 * hour, "A")]
+    rows3 = [(base + 31 * hour, "A")]
+    rows4 = [(base + 5, "A")]  # arrives long after its window has closed: still counted
     full = [dict(zip(["utc_time", "country_name"], r)) for r in rows1 + rows2 + rows3 + rows4]
     posts = [tuple({**{f.name: None for f in POST_SCHEMA.fields}, **d}[f.name] for f in POST_SCHEMA.fields)
              for d in full]
     _drop_files(spark, src, [posts[:3], posts[3:4], posts[4:5], posts[5:]], POST_SCHEMA)
     out = f"{scratch}/out"
-    jobs.hourly_post_counts(posts_stream(spark, src, 1), out, f"{scratch}/ck", delay="2 hours").awaitTermination()
-    got = sorted((r.country_name, r.n_posts) for r in spark.read.parquet(out).collect())
-    assert got == [("A", 2), ("B", 1)]
+    jobs.hourly_post_counts(posts_stream(spark, src, 1), out, f"{scratch}/ck").awaitTermination()
+    got = sorted((r.country_name, r.n_posts, r.closed) for r in jobs.read_hourly_post_counts(spark, out).collect())
+    assert got == [("A", 1, False), ("A", 1, False), ("A", 3, True), ("B", 1, True)]
 
 
 @pytest.mark.parametrize("job", ["stream_posts_by_country", "stream_city_ranking"])

@@ -70,10 +70,3 @@ def test_hashtag_ranking(spark):
     ])
     rows = sorted((r.country_code, r.hashtag, r.n, r.position) for r in words.hashtag_ranking(posts, k=3).collect())
     assert rows == [("NO", "#ski", 1, 1), ("US", "#b", 1, 2), ("US", "#go", 2, 1), ("US", "#go,", 1, 3)]
-
-
-def test_many_cities_use_the_semi_join_path(spark, mini, mini_stops, monkeypatch):
-    literal = sorted(tuple(r) for r in words.top_city_terms(mini, mini_stops, n_cities=2).collect())
-    monkeypatch.setattr(words, "MAX_LITERAL_CITIES", 1)
-    joined = sorted(tuple(r) for r in words.top_city_terms(mini, mini_stops, n_cities=2).collect())
-    assert literal == joined and {r[0] for r in joined} == {"Austin, TX", "Boston, MA"}
