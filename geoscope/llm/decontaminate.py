@@ -18,7 +18,9 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Runs of characters that belong to no word: ASCII except letters and digits.
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Bytes of one anchor row in memory: the window's text, its items and the hash.
-_ANCHOR_BYTES = 512
+_ANCHOR_BYTES = 256
+# Most bytes of anchors that every task holds: about 1,500 items of 40 words.
+MAX_ANCHOR_BYTES = 64 << 20
 
 
 def text_words(text: Column) -> Column:
@@ -80,7 +82,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_col: str = "do
     itself = F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).alias("len"), F.lit(None).cast("long").alias("hash")))
     docs = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), text_words(F.col(text_col)).alias("w"))
     probes = docs.select("id", "text_key", "w", F.explode(F.concat(itself, *map(probes_of, lengths))).alias("p")).select("id", "text_key", "w", "p.*")
-    found = probes.join(broadcast_if_small(anchors.withColumnRenamed("n", "len"), _ANCHOR_BYTES), ["hash", "len"], "left")
+    found = probes.join(broadcast_if_small(anchors.withColumnRenamed("n", "len"), _ANCHOR_BYTES, MAX_ANCHOR_BYTES), ["hash", "len"], "left")
     start = F.col("at") - F.col("offset")
     same = (start >= 0) & (_ascii_lower(_run(w, F.greatest(start, F.lit(0)), F.col("len"))) == F.col("window"))
     hit = F.when(same, F.sequence(start, start + F.col("len") - 1))
