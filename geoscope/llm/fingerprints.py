@@ -1,15 +1,18 @@
 """Document fingerprints that tell two versions' differing paragraphs: invertible Bloom lookup sketches.
 
-A sketch hashes each paragraph digest into one cell of each of three small
-tables; a cell keeps a count and the exclusive-or of its digests.  Subtracting
-two sketches cancels all common paragraphs.  Cells left with one digest reveal
-it, which empties further cells, until all differing digests are known.  If
-peeling gets stuck, the same paragraphs are sketched into larger tables.
-
-Paragraphs are first dealt over blocks by digest, so that each block's sketch
-stays small however long the texts are.  Everything is built-in expressions.
+A sketch hashes each paragraph digest into one cell of each of several tables;
+a cell keeps a count and the exclusive-or of its digests.  Subtracting two
+sketches cancels all common paragraphs.  Cells left with one digest reveal it,
+which empties further cells, until all differing digests are known.  Versions
+whose sketches resist are sketched again into larger tables.
+
+Cells are rows, summed by grouped aggregation, and only occupied cells exist,
+so a sketch may be as large as its texts need.  All steps group by the same
+leading key, so one shuffle of the texts serves them all.
 """
 
+from functools import reduce
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,14 +21,15 @@ from geoscope.llm.tables import stored
 
 # Lines, sentences and table cells all count as paragraphs: many texts have one line.
 BREAKS = r"[\n.!?|]+\s*"
-# Paragraphs of both versions in one block, on average.
-BLOCK_ITEMS = 8
-TABLES = 3
-# Cells of a table as powers of two: the first size, and those tried when peeling fails.
-TABLE_BITS = (3, 4, 6, 12)
-ROUNDS = 5
-# Documents in one group when each is paired with the next.
-GROUP_ROWS = 10_000
+TABLES = 4
+# Cells of each table for every paragraph of the two versions, and at least; a retry takes four times as many.
+CELLS_PER_ITEM = 4
+MIN_CELLS = 64
+ROUNDS = 3
+# Cells of each table in the sketch that is written out as a fingerprint.
+TEXT_CELLS = 8
+# Groups of neighbouring documents for each shuffle partition.
+GROUPS_PER_PARTITION = 4
 _CHECK = 0xFFFF
 
 
@@ -41,87 +45,86 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: _checked(F.xxhash64(p))))
 
 
-def _in_cell(digest: Column, cell: Column, bits: int) -> Column:
-    """Whether a digest belongs to a cell; cells of all tables are numbered through."""
-    table = F.shiftright(cell, bits)
-    place = F.call_function("shiftright", digest, (table * bits + 16).cast("int"))
-    return place.bitwiseAND((1 << bits) - 1) == cell.bitwiseAND((1 << bits) - 1)
-
-
-def sketch(digests: Column, bits: int = TABLE_BITS[0]) -> Column:
-    """The cells of all tables as ``struct(n, x)``."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"))
-    return F.transform(F.sequence(F.lit(0), F.lit((TABLES << bits) - 1)), lambda cell: F.aggregate(
-        F.filter(digests, lambda d: _in_cell(d, cell, bits)), empty,
-        lambda a, d: F.struct((a["n"] + 1).alias("n"), a["x"].bitwiseXOR(d).alias("x"))))
-
+def _cell(digest: Column, table: Column, total: Column, attempt: int) -> Column:
+    """The cell of a digest in one table; cells of all tables are numbered through."""
+    size = F.greatest(total * CELLS_PER_ITEM, F.lit(MIN_CELLS)) * 4**attempt
+    return F.pmod(F.xxhash64(digest, table), size) * TABLES + table
 
-def _with(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
 
+def _summed(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Cells with equal numbers as one; empty ones vanish."""
+    return (cells.groupBy(*keys, "total", "found", "cell").agg(F.sum("n").alias("n"), F.bit_xor("x").alias("x"))
+            .filter("found or n <> 0 or x <> 0"))
 
-def peel(cells: Column, bits: int) -> Column:
-    """The digests in a subtracted sketch, or null if some stay hidden."""
-    def pure(c: Column, cell: Column) -> Column:
-        return (F.abs(c["n"]) == 1) & (_checked(c["x"]) == c["x"]) & _in_cell(c["x"], cell, bits)
 
-    def turn(state: Column, _: Column) -> Column:
-        # A found digest comes with the sign of its cell, to be taken out of its other cells.
-        seen = F.array_distinct(F.filter(F.transform(state["cells"], lambda c, i: F.when(pure(c, i), c)), lambda c: c.isNotNull()))
-        return _with(seen, lambda new: F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(
-                F.filter(new, lambda d: _in_cell(d["x"], i, bits)), c,
-                lambda a, d: F.struct((a["n"] - d["n"]).alias("n"), a["x"].bitwiseXOR(d["x"]).alias("x")))).alias("cells"),
-            F.concat(state["found"], F.transform(new, lambda d: d["x"])).alias("found")))
+def _peeled(cells: DataFrame, keys: list[str], attempt: int) -> DataFrame:
+    """One turn: digests alone in a cell are found and taken out of their other cells."""
+    table = F.pmod("cell", F.lit(TABLES))
+    alone = ~F.col("found") & (F.abs("n") == 1) & (_checked(F.col("x")) == F.col("x")) & (_cell(F.col("x"), table, F.col("total"), attempt) == F.col("cell"))
+    # A digest alone in several cells is one row, with a bit for each of their tables.
+    bit = F.call_function("shiftleft", F.lit(1), table.cast("int"))
+    rows = (cells.withColumn("alone", alone)
+            .withColumns({"cell": F.when(F.col("alone"), F.col("x")).otherwise(F.col("cell")), "table": F.when(F.col("alone"), bit).otherwise(0)})
+            .groupBy(*keys, "total", "found", "alone", "cell").agg(F.max("n").alias("n"), F.max("x").alias("x"), F.bit_or("table").alias("tables")))
+    row = lambda found, cell, n: F.struct(found.alias("found"), cell.alias("cell"), n.alias("n"), F.col("x").alias("x"))
+    others = [F.when(F.col("alone") & (F.col("tables").bitwiseAND(1 << t) == 0), row(F.lit(False), _cell(F.col("x"), F.lit(t).cast("long"), F.col("total"), attempt), -F.col("n")))
+              for t in range(TABLES)]
+    after = F.explode(F.array(row(F.col("found") | F.col("alone"), F.col("cell"), F.col("n")), *others)).alias("c")
+    return _summed(rows.select(*keys, "total", after).filter("c is not null").select(*keys, "total", "c.*"), keys)
 
-    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: F.when(
-        ~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["x"] != 0)), s["found"]))
 
-
-def differing_digests(a: Column, b: Column) -> Column:
+def differing_digests(versions: DataFrame, keys: list[str], attempt: int = 0) -> DataFrame:
     """Digests of the paragraphs in one of two versions only, recovered from their subtracted sketches.
 
-    Null only if a block resists the largest tables, which takes two digests
-    that agree in 36 hash bits.
+    ``versions`` has ``keys`` that name a pair of versions, and ``a`` and ``b``,
+    their paragraph digests.  Returns ``keys, total, found, x, n``: one row for
+    each differing digest ``x``, with ``n`` 1 if it is in ``a`` and -1 if in
+    ``b``; ``total`` counts the digests of both.  Equal versions have no rows.
+    A pair with rows that are not ``found`` resisted: try it again with a
+    higher ``attempt``, which takes larger tables.
     """
-    blocks = F.ceil((F.size(a) + F.size(b) + 1) / F.lit(BLOCK_ITEMS))
+    total = (F.size("a") + F.size("b")).cast("long")
+    sides = F.inline(F.array(*(F.struct(F.lit(sign).cast("long").alias("n"), F.col(c).alias("digests")) for c, sign in (("a", 1), ("b", -1)))))
+    digests = versions.select(*keys, total.alias("total"), sides).select(*keys, "total", "n", F.explode("digests").alias("x"))
+    tables = F.explode(F.array(*(F.lit(t).cast("long") for t in range(TABLES)))).alias("table")
+    cells = digests.select("*", tables).select(*keys, "total", F.lit(False).alias("found"), _cell(F.col("x"), F.col("table"), F.col("total"), attempt).alias("cell"), "n", "x")
+    return reduce(lambda c, _: _peeled(c, keys, attempt), range(ROUNDS), _summed(cells, keys)).select(*keys, "total", "found", "x", "n")
 
-    def of_block(k: Column) -> Column:
-        own = lambda digests: F.filter(digests, lambda d: F.pmod(d, blocks) == k)
 
-        def attempt(both: Column, bits: int) -> Column:
-            difference = F.zip_with(sketch(both["a"], bits), sketch(both["b"], bits), lambda p, q: F.struct(
-                (p["n"] - q["n"]).alias("n"), p["x"].bitwiseXOR(q["x"]).alias("x")))
-            return peel(difference, bits)
+def likeness(versions: DataFrame, keys: list[str], attempt: int = 0) -> DataFrame:
+    """``keys, near``: common share of all paragraphs of two versions, null if their sketches resisted.
 
-        return _with(F.struct(own(a).alias("a"), own(b).alias("b")), lambda both: F.coalesce(*(attempt(both, bits) for bits in TABLE_BITS)))
+    Versions with the same paragraphs, or with none, have no row.
+    """
+    apart = F.count("*")
+    return differing_digests(versions, keys, attempt).groupBy(*keys, "total").agg(
+        F.when(F.bool_and("found"), (F.col("total") - apart) / (F.col("total") + apart)).alias("near")).drop("total")
 
-    return F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), of_block))
 
+def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, fingerprint`` of ``texts(keys, digests)``: the number of paragraphs, then every cell of a small sketch.
 
-def likeness(a: Column, b: Column) -> Column:
-    """Common share of all paragraphs of two versions, from their sizes and differing digests; 1 if both are empty."""
-    total, apart = F.size(a) + F.size(b), F.size(differing_digests(a, b))
-    return F.when(total == 0, 1.0).otherwise((total - apart) / (total + apart))
+    Texts without paragraphs have no row; their fingerprint is ``EMPTY``.
+    """
+    digests = texts.select(*keys, F.explode("digests").alias("x"))
+    places = digests.select("*", *(F.pmod(F.xxhash64("x", F.lit(t).cast("long")), F.lit(TEXT_CELLS)).alias(f"p{t}") for t in range(TABLES)))
+    cells = [F.coalesce(F.bit_xor(F.when(F.col(f"p{t}") == k, F.col("x"))), F.lit(0)) for t in range(TABLES) for k in range(TEXT_CELLS)]
+    return places.groupBy(*keys).agg(F.concat(F.count("*").cast("string"), F.lit(":"), *(F.lpad(F.hex(c), 16, "0") for c in cells)).alias("fingerprint"))
 
 
-def as_text(digests: Column) -> Column:
-    """A sketch of the first size as text: the number of paragraphs, then every cell."""
-    cells = F.transform(sketch(digests), lambda c: F.lpad(F.hex(c["x"]), 16, "0"))
-    return F.concat_ws(":", F.size(digests), F.array_join(cells, ""))
+EMPTY = "0:" + "0" * 16 * TABLES * TEXT_CELLS
 
 
-def with_next_text(documents: DataFrame) -> DataFrame:
-    """``doc_id, text, next_text`` in ascending ``doc_id`` (null first, equal ids by text); the first follows the last.
+def with_next_text(documents: DataFrame, groups: int | None = None) -> DataFrame:
+    """``part, row, doc_id, text, next_text`` in ascending ``doc_id`` (null first, equal ids by text); the first follows the last.
 
-    Documents are cut by id into groups of about GROUP_ROWS, and each group is
-    closed by a copy of the next group's first document, so no task sorts all.
+    Documents are cut by id into about ``groups`` parts of equal size (default:
+    a few for each shuffle partition), and each part is closed by a copy of the
+    next one's first document, so no task sorts all.  ``part`` and ``row``
+    together number the documents.
     """
     docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("at", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))))
-    n = docs.count()
-    parts = max(1, n // GROUP_ROWS)
+    parts = groups or GROUPS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx("at", [k / parts for k in range(1, parts)] or [0.5], 10_000).alias("c")).first()["c"] or []
     inner = sorted({c for c in cuts if c != float("-inf")}) if parts > 1 else []
     if inner:
@@ -132,13 +135,14 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     firsts = docs.groupBy("part").agg(F.min("at").alias("at")).orderBy("part").collect()
     before = {r.at: firsts[i - 1].part for i, r in enumerate(firsts)}
     if not before:
-        return docs.select("doc_id", "text", F.col("text").alias("next_text"))
+        return docs.select("part", F.lit(1).alias("row"), "doc_id", "text", F.col("text").alias("next_text"))
     heads = documents.sparkSession.createDataFrame(list(before.items()), "at double, before double")
     closing = (docs.join(F.broadcast(heads), "at").groupBy("before").agg(F.min(F.struct("doc_id", "text")).alias("d"))
                .select(F.col("before").alias("part"), F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "d.text", F.lit(1).alias("closes")))
     rows = docs.select("part", "doc_id", "text", F.lit(0).alias("closes")).union(closing)
-    following = F.lead("text").over(Window.partitionBy("part").orderBy("closes", "doc_id", "text"))
-    return rows.withColumn("next_text", following).filter("closes = 0").select("doc_id", "text", "next_text")
+    order = Window.partitionBy("part").orderBy("closes", "doc_id", "text")
+    return (rows.withColumns({"next_text": F.lead("text").over(order), "row": F.row_number().over(order)})
+            .filter("closes = 0").select("part", "row", "doc_id", "text", "next_text"))
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,11 +150,31 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = with_next_text(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     n = F.length("text")
     moved = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - moved), F.substring("next_text", F.lit(1), moved))
-    digests = stored(docs.withColumn("edited", edited).select(
-        "doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("changed"),
-        paragraph_digests(F.col("next_text")).alias("following")), "digests")
-    own, changed, following = F.col("own"), F.col("changed"), F.col("following")
-    return digests.select("doc_id", "n_chars", "edited_sha256", as_text(own).alias("fingerprint"), as_text(changed).alias("edited_fingerprint"),
-                          likeness(own, changed).alias("near_edited"), likeness(own, following).alias("near_next"))
+    docs = docs.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - moved), F.substring("next_text", F.lit(1), moved)))
+    row, versions = ["part", "row"], ("text", "edited", "next_text")
+    digests = docs.select(*row, *(paragraph_digests(F.col(c)).alias(c) for c in versions))
+
+    def several(**columns: Column) -> Column:
+        """One row for each version or pair, named in ``kind``."""
+        return F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), *value) for kind, value in columns.items())))
+
+    pairs = digests.select(*row, several(near_edited=[F.col("text").alias("a"), F.col("edited").alias("b")], near_next=[F.col("text").alias("a"), F.col("next_text").alias("b")]))
+    singles = digests.select(*row, several(fingerprint=[F.col("text").alias("digests")], edited_fingerprint=[F.col("edited").alias("digests")]))
+
+    def by_kind(table: DataFrame, value: str, kinds: list[str], missing) -> DataFrame:
+        """A column for each kind; a row's missing kinds get ``missing``, unknown ones stay null."""
+        return table.groupBy(*row).agg(*(F.when(F.count_if(F.col("kind") == k) == 0, missing).otherwise(F.max(F.when(F.col("kind") == k, F.col(value)))).alias(k) for k in kinds))
+
+    near = ["near_edited", "near_next"]
+    prints = ["fingerprint", "edited_fingerprint"]
+    facts = docs.select(*row, "doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    alike = by_kind(likeness(pairs, [*row, "kind"]), "near", near, 1.0).withColumn("compared", F.lit(True))
+    out = stored(facts.join(by_kind(fingerprints(singles, [*row, "kind"]), "fingerprint", prints, EMPTY), row, "left").join(alike, row, "left")
+                 .select(*row, "doc_id", "n_chars", "edited_sha256", *(F.coalesce(c, F.lit(EMPTY)).alias(c) for c in prints),
+                         *(F.when(F.col("compared"), F.col(c)).otherwise(1.0).alias(c) for c in near)), "fingerprints")
+    attempt = 0
+    while not (stuck := out.filter("near_edited is null or near_next is null").select(*row)).isEmpty():
+        attempt += 1
+        again = by_kind(likeness(pairs.join(stuck, row, "left_semi"), [*row, "kind"], attempt), "near", near, 1.0).toDF(*row, "again_edited", "again_next")
+        out = stored(out.join(again, row, "left").withColumns({c: F.coalesce(c, c.replace("near", "again")) for c in near}).drop("again_edited", "again_next"), "fingerprints")
+    return out.drop(*row)

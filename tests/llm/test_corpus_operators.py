@@ -1,5 +1,6 @@
 """The corpus operators against plain Python over small rows made up for these tests, odd ones included."""
 
+import hashlib
 import os
 import random
 import re
@@ -7,6 +8,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geoscope.llm import (
@@ -127,16 +129,41 @@ def test_toxic_words_are_learnt_and_located(spark):
 
 
 def test_peeling_recovers_the_differing_paragraphs(spark):
-    rows = [("a. b. c", "a. b. d"), (None, ""), ("x\ny", "x\ny"), (". ".join(map(str, range(300))), ". ".join(map(str, range(200, 420))))]
-    both = spark.createDataFrame(rows, "a string, b string").select(*(fingerprints.paragraph_digests(c).alias(c) for c in ("a", "b")))
-    found = both.select(fingerprints.differing_digests(both.a, both.b).alias("d"), "a", "b").collect()
-    assert all(sorted(r.d) == sorted({*r.a} ^ {*r.b}) for r in found)
-
-
-def test_next_text_goes_round(spark, monkeypatch):
-    monkeypatch.setattr(fingerprints, "GROUP_ROWS", 7)
+    rows = [("a. b. c", "a. b. d"), (None, ""), ("x\ny", "x\ny"), (". ".join(map(str, range(300))), ". ".join(map(str, range(200, 420)))),
+            *((". ".join(random.sample(WORDS, 9)), ". ".join(random.sample(WORDS, 9))) for _ in range(200))]
+    both = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, a string, b string").select(
+        "i", *(fingerprints.paragraph_digests(F.col(c)).alias(c) for c in ("a", "b")))
+    want = sorted((r.i, x, 1 if x in r.a else -1) for r in both.collect() for x in {*r.a} ^ {*r.b})
+    for attempt in (0, 1):
+        found = fingerprints.differing_digests(both, ["i"], attempt).collect()
+        stuck = {r.i for r in found if not r.found}
+        assert len(stuck) <= 1
+        assert sorted((r.i, r.x, r.n) for r in found if r.i not in stuck) == [w for w in want if w[0] not in stuck]
+
+
+def test_fingerprints_of_documents_and_edited_versions(spark, tmp_path, monkeypatch):
+    # Few cells make some sketches resist, so that larger ones follow.
+    monkeypatch.setattr(fingerprints, "MIN_CELLS", 2)
+    monkeypatch.setattr(fingerprints, "CELLS_PER_ITEM", 1)
+    texts = ["", None, "a. b. c. d", "a. b. c. d", *(". ".join(random.choices(WORDS[:60], k=random.randint(1, 40))) for _ in range(150)), "日本😀. x"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(fingerprints.document_fingerprints(spark, str(tmp_path)).collect())
+    parts = lambda t: {*re.split(fingerprints.BREAKS, t)} - {""}
+    near = lambda a, b: len(parts(a) & parts(b)) / len(parts(a) | parts(b)) if parts(a) | parts(b) else 1.0
+    texts = [t or "" for t in texts]
+    for r, text, following in zip(rows, texts, [*texts[1:], texts[0]], strict=True):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (r.near_edited, r.near_next) == pytest.approx((near(text, edited), near(text, following)))
+        assert (r.fingerprint == r.edited_fingerprint) == (parts(text) == parts(edited))
+    assert rows[2].fingerprint == rows[3].fingerprint and rows[0].fingerprint == rows[1].fingerprint == fingerprints.EMPTY
+
+
+def test_next_text_goes_round(spark):
     table = spark.createDataFrame([(i * i, f"t{i}") for i in range(40)], "doc_id long, text string")
-    assert {r.text: r.next_text for r in fingerprints.with_next_text(table).collect()} == {f"t{i}": f"t{(i + 1) % 40}" for i in range(40)}
+    for groups in (None, 1, 6):
+        assert {r.text: r.next_text for r in fingerprints.with_next_text(table, groups).collect()} == {f"t{i}": f"t{(i + 1) % 40}" for i in range(40)}
 
 
 def test_shared_passages_are_connected(docs):
