@@ -7,7 +7,7 @@ which empties further cells, until all differing digests are known.  Versions
 whose sketches resist are sketched again into larger tables.
 
 Cells are rows, summed by grouped aggregation, and only occupied cells exist,
-so a sketch may be as large as its texts need.  All steps group by the same
+so wide tables cost nothing and few sketches resist.  All steps group by the same
 leading key, so one shuffle of the texts serves them all.
 """
 
@@ -21,11 +21,11 @@ from geoscope.llm.tables import stored
 
 # Lines, sentences and table cells all count as paragraphs: many texts have one line.
 BREAKS = r"[\n.!?|]+\s*"
-TABLES = 4
+TABLES = 3
 # Cells of each table for every paragraph of the two versions, and at least; a retry takes four times as many.
-CELLS_PER_ITEM = 4
-MIN_CELLS = 64
-ROUNDS = 3
+CELLS_PER_ITEM = 32
+MIN_CELLS = 1024
+ROUNDS = 2
 # Cells of each table in the sketch that is written out as a fingerprint.
 TEXT_CELLS = 8
 # Groups of neighbouring documents for each shuffle partition.
@@ -52,9 +52,8 @@ def _cell(digest: Column, table: Column, total: Column, attempt: int) -> Column:
 
 
 def _summed(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Cells with equal numbers as one; empty ones vanish."""
-    return (cells.groupBy(*keys, "total", "found", "cell").agg(F.sum("n").alias("n"), F.bit_xor("x").alias("x"))
-            .filter("found or n <> 0 or x <> 0"))
+    """Cells with equal numbers as one."""
+    return cells.groupBy(*keys, "cell").agg(F.sum("n").alias("n"), F.bit_xor("x").alias("x"))
 
 
 def _peeled(cells: DataFrame, keys: list[str], attempt: int) -> DataFrame:
@@ -70,7 +69,7 @@ def _peeled(cells: DataFrame, keys: list[str], attempt: int) -> DataFrame:
     others = [F.when(F.col("alone") & (F.col("tables").bitwiseAND(1 << t) == 0), row(F.lit(False), _cell(F.col("x"), F.lit(t).cast("long"), F.col("total"), attempt), -F.col("n")))
               for t in range(TABLES)]
     after = F.explode(F.array(row(F.col("found") | F.col("alone"), F.col("cell"), F.col("n")), *others)).alias("c")
-    return _summed(rows.select(*keys, "total", after).filter("c is not null").select(*keys, "total", "c.*"), keys)
+    return _summed(rows.select(*keys, "total", after).filter("c is not null").select(*keys, "total", "c.*"), [*keys, "total", "found"]).filter("found or n <> 0 or x <> 0")
 
 
 def differing_digests(versions: DataFrame, keys: list[str], attempt: int = 0) -> DataFrame:
@@ -87,8 +86,9 @@ def differing_digests(versions: DataFrame, keys: list[str], attempt: int = 0) ->
     sides = F.inline(F.array(*(F.struct(F.lit(sign).cast("long").alias("n"), F.col(c).alias("digests")) for c, sign in (("a", 1), ("b", -1)))))
     digests = versions.select(*keys, total.alias("total"), sides).select(*keys, "total", "n", F.explode("digests").alias("x"))
     tables = F.explode(F.array(*(F.lit(t).cast("long") for t in range(TABLES)))).alias("table")
-    cells = digests.select("*", tables).select(*keys, "total", F.lit(False).alias("found"), _cell(F.col("x"), F.col("table"), F.col("total"), attempt).alias("cell"), "n", "x")
-    return reduce(lambda c, _: _peeled(c, keys, attempt), range(ROUNDS), _summed(cells, keys)).select(*keys, "total", "found", "x", "n")
+    cells = digests.select("*", tables).select(*keys, "total", _cell(F.col("x"), F.col("table"), F.col("total"), attempt).alias("cell"), "n", "x")
+    difference = _summed(cells, [*keys, "total"]).filter("n <> 0 or x <> 0").withColumn("found", F.lit(False))
+    return reduce(lambda c, _: _peeled(c, keys, attempt), range(ROUNDS), difference).select(*keys, "total", "found", "x", "n")
 
 
 def likeness(versions: DataFrame, keys: list[str], attempt: int = 0) -> DataFrame:
@@ -128,17 +128,17 @@ def with_next_text(documents: DataFrame, groups: int | None = None) -> DataFrame
     cuts = docs.agg(F.percentile_approx("at", [k / parts for k in range(1, parts)] or [0.5], 10_000).alias("c")).first()["c"] or []
     inner = sorted({c for c in cuts if c != float("-inf")}) if parts > 1 else []
     if inner:
-        docs = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="at", outputCol="part").transform(docs)
+        docs = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="at", outputCol="part").transform(docs).withColumn("part", F.coalesce(F.col("part").cast("int"), F.lit(0)))
     else:
-        docs = docs.withColumn("part", F.lit(0.0))
+        docs = docs.withColumn("part", F.lit(0))
     # One id for each group.
     firsts = docs.groupBy("part").agg(F.min("at").alias("at")).orderBy("part").collect()
     before = {r.at: firsts[i - 1].part for i, r in enumerate(firsts)}
     if not before:
         return docs.select("part", F.lit(1).alias("row"), "doc_id", "text", F.col("text").alias("next_text"))
-    heads = documents.sparkSession.createDataFrame(list(before.items()), "at double, before double")
+    heads = documents.sparkSession.createDataFrame(list(before.items()), "at double, before int")
     closing = (docs.join(F.broadcast(heads), "at").groupBy("before").agg(F.min(F.struct("doc_id", "text")).alias("d"))
-               .select(F.col("before").alias("part"), F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "d.text", F.lit(1).alias("closes")))
+               .select(F.coalesce("before", F.lit(0)).alias("part"), F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "d.text", F.lit(1).alias("closes")))
     rows = docs.select("part", "doc_id", "text", F.lit(0).alias("closes")).union(closing)
     order = Window.partitionBy("part").orderBy("closes", "doc_id", "text")
     return (rows.withColumns({"next_text": F.lead("text").over(order), "row": F.row_number().over(order)})
@@ -151,30 +151,31 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     n = F.length("text")
     moved = F.floor(n / 2).cast("int")
     docs = docs.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - moved), F.substring("next_text", F.lit(1), moved)))
-    row, versions = ["part", "row"], ("text", "edited", "next_text")
+    row, item, versions = ["part", "row"], ["part", "item"], ("text", "edited", "next_text")
     digests = docs.select(*row, *(paragraph_digests(F.col(c)).alias(c) for c in versions))
 
-    def several(**columns: Column) -> Column:
-        """One row for each version or pair, named in ``kind``."""
-        return F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), *value) for kind, value in columns.items())))
+    def two(*choices: dict[str, str]) -> DataFrame:
+        """Two rows for each document, with even and odd ``item``, of the named digests."""
+        structs = [F.struct((F.col("row") * 2 + k).alias("item"), *(F.col(c).alias(name) for name, c in names.items())) for k, names in enumerate(choices)]
+        return digests.select("part", F.inline(F.array(*structs)))
 
-    pairs = digests.select(*row, several(near_edited=[F.col("text").alias("a"), F.col("edited").alias("b")], near_next=[F.col("text").alias("a"), F.col("next_text").alias("b")]))
-    singles = digests.select(*row, several(fingerprint=[F.col("text").alias("digests")], edited_fingerprint=[F.col("edited").alias("digests")]))
+    def side_by_side(table: DataFrame, value: str, names: list[str], missing) -> DataFrame:
+        """The even and the odd item of each document as columns; absent items get ``missing``, unknown values stay null."""
+        own = [F.col("item") % 2 == k for k in range(2)]
+        return table.groupBy("part", F.floor(F.col("item") / 2).cast("int").alias("row")).agg(
+            *(F.when(F.count_if(o) == 0, missing).otherwise(F.max(F.when(o, F.col(value)))).alias(n) for o, n in zip(own, names)))
 
-    def by_kind(table: DataFrame, value: str, kinds: list[str], missing) -> DataFrame:
-        """A column for each kind; a row's missing kinds get ``missing``, unknown ones stay null."""
-        return table.groupBy(*row).agg(*(F.when(F.count_if(F.col("kind") == k) == 0, missing).otherwise(F.max(F.when(F.col("kind") == k, F.col(value)))).alias(k) for k in kinds))
-
-    near = ["near_edited", "near_next"]
-    prints = ["fingerprint", "edited_fingerprint"]
+    pairs = two({"a": "text", "b": "edited"}, {"a": "text", "b": "next_text"})
+    near, prints = ["near_edited", "near_next"], ["fingerprint", "edited_fingerprint"]
     facts = docs.select(*row, "doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
-    alike = by_kind(likeness(pairs, [*row, "kind"]), "near", near, 1.0).withColumn("compared", F.lit(True))
-    out = stored(facts.join(by_kind(fingerprints(singles, [*row, "kind"]), "fingerprint", prints, EMPTY), row, "left").join(alike, row, "left")
+    written = side_by_side(fingerprints(two({"digests": "text"}, {"digests": "edited"}), item), "fingerprint", prints, EMPTY)
+    alike = side_by_side(likeness(pairs, item), "near", near, 1.0).withColumn("compared", F.lit(True))
+    out = stored(facts.join(written, row, "left").join(alike, row, "left")
                  .select(*row, "doc_id", "n_chars", "edited_sha256", *(F.coalesce(c, F.lit(EMPTY)).alias(c) for c in prints),
                          *(F.when(F.col("compared"), F.col(c)).otherwise(1.0).alias(c) for c in near)), "fingerprints")
     attempt = 0
-    while not (stuck := out.filter("near_edited is null or near_next is null").select(*row)).isEmpty():
+    while not (stuck := out.filter("near_edited is null or near_next is null").select("part", F.explode(F.array(F.col("row") * 2, F.col("row") * 2 + 1)).alias("item"))).isEmpty():
         attempt += 1
-        again = by_kind(likeness(pairs.join(stuck, row, "left_semi"), [*row, "kind"], attempt), "near", near, 1.0).toDF(*row, "again_edited", "again_next")
+        again = side_by_side(likeness(pairs.join(stuck, item, "left_semi"), item, attempt), "near", ["again_edited", "again_next"], 1.0)
         out = stored(out.join(again, row, "left").withColumns({c: F.coalesce(c, c.replace("near", "again")) for c in near}).drop("again_edited", "again_next"), "fingerprints")
     return out.drop(*row)
