@@ -173,6 +173,16 @@ def test_shared_passages_are_connected(docs):
     assert all(r.end_word - r.start_word >= 50 and r.similarity >= 0.75 for r in found)
 
 
+def test_quotes_of_different_parts_of_one_source_are_all_found(spark):
+    source = _text(130).split(" ")
+    starts = [random.randrange(70) for _ in range(60)]
+    rows = [(i, " ".join([_text(20 + i), *source[s: s + 60], _text(30)])) for i, s in enumerate(starts)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    holders = {r.doc_id for r in found} | {r.match_id for r in found}
+    long_enough = 50 + passage_dedup.BLOCK_STEP - 1
+    assert {i for i, s in enumerate(starts) if any(i != j and abs(s - t) <= 60 - long_enough for j, t in enumerate(starts))} <= holders
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = ["https://a.example.ORG/es/1", "http://example.org/en/12?x=1", "http://x.org", "http://x.org/", "http://b.com/de/1", "http://b.com/fr/1#t", "http://c.net/en", None, "none"]
     judged = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"))
