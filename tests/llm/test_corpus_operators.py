@@ -183,6 +183,19 @@ def test_quotes_of_different_parts_of_one_source_are_all_found(spark):
     assert {i for i, s in enumerate(starts) if any(i != j and abs(s - t) <= 60 - long_enough for j, t in enumerate(starts))} <= holders
 
 
+def test_passages_match_across_inserted_deleted_and_changed_words(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [words, words[:30] + words[31:], words[:30] + ["new"] + words[30:], ["other", *words[1:]]]
+    hashes = [next(passage_dedup._shingles(pa.array([" ".join(r)]))) for r in rows]
+    aligned = lambda a, b: passage_dedup.aligned_passage(a, b, 10, 10, 46, passage_dedup.most_apart(a, b))
+    assert [aligned(hashes[0], h) for h in hashes[1:]] == [
+        (0, 55, 0, 54, 51 / 60), (0, 55, 0, 56, 52 / 61), (1, 55, 1, 55, 1.0)]
+    short = [next(passage_dedup._shingles(pa.array([" ".join(w)]))) for w in (words[:50], [words[0], "other", *words[2:50]])]
+    assert aligned(*short) == (0, 45, 0, 45, 44 / 48)
+    texts = spark.createDataFrame([(i, " ".join([_text(30), *r, _text(30)])) for i, r in enumerate(rows[:2])], "doc_id long, text string")
+    assert [r.end_word - r.start_word for r in passage_dedup.repeated_passages(texts).collect()] in ([59], [60])
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = ["https://a.example.ORG/es/1", "http://example.org/en/12?x=1", "http://x.org", "http://x.org/", "http://b.com/de/1", "http://b.com/fr/1#t", "http://c.net/en", None, "none"]
     judged = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"))
