@@ -179,8 +179,7 @@ def test_quotes_of_different_parts_of_one_source_are_all_found(spark):
     rows = [(i, " ".join([_text(20 + i), *source[s: s + 60], _text(30)])) for i, s in enumerate(starts)]
     found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     holders = {r.doc_id for r in found} | {r.match_id for r in found}
-    long_enough = 50 + passage_dedup.BLOCK_STEP - 1
-    assert {i for i, s in enumerate(starts) if any(i != j and abs(s - t) <= 60 - long_enough for j, t in enumerate(starts))} <= holders
+    assert {i for i, s in enumerate(starts) if any(i != j and abs(s - t) <= 60 - 50 for j, t in enumerate(starts))} <= holders
 
 
 def test_passages_match_across_inserted_deleted_and_changed_words(spark):
