@@ -195,6 +195,25 @@ def test_passages_match_across_inserted_deleted_and_changed_words(spark):
     assert [r.end_word - r.start_word for r in passage_dedup.repeated_passages(texts).collect()] in ([59], [60])
 
 
+@pytest.mark.parametrize("pairs_per_place", [0, 8])
+def test_copies_unlike_the_first_text_are_connected_with_each_other(spark, monkeypatch, pairs_per_place):
+    monkeypatch.setattr(passage_dedup, "PAIRS_PER_PLACE", pairs_per_place)
+    # A phrase of 25 words is in all texts; three different surroundings make passages of 60 words, each in four texts.
+    phrase, sides = _text(25), [(_text(18), _text(17)) for _ in range(3)]
+    rows = [(i, " ".join([_text(40), sides[i % 3][0], phrase, sides[i % 3][1], _text(40)])) for i in range(12)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id % 3 == r.match_id % 3 for r in found)
+    # The phrase's own blocks must connect each four, also without the blocks of their surroundings.
+    texts = spark.createDataFrame([(i, t) for i, t in rows], "text_key long, text string")
+    shingles = {i: next(passage_dedup._shingles(pa.array([t]))) for i, t in rows}
+    places = spark.createDataFrame([(7, i, 40 + 18 + 3) for i in shingles], "key long, text_key long, at int")
+    group = {i: i for i in shingles}
+    for r in passage_dedup._all_passages(places, texts, 46).collect():
+        low, high = sorted((group[r.text_key], group[r.other_key]))
+        group = {i: low if g == high else g for i, g in group.items()}
+    assert group == {i: i % 3 for i in shingles}
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = ["https://a.example.ORG/es/1", "http://example.org/en/12?x=1", "http://x.org", "http://x.org/", "http://b.com/de/1", "http://b.com/fr/1#t", "http://c.net/en", None, "none"]
     judged = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"))
