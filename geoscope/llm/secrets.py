@@ -20,10 +20,18 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
 KINDS = ("assign", "access", "hex", "named")
 
-# A target name, an assignment sign, and a quoted string or a bare value.
+_NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
+# A declared type, as in ``str``, ``&'static str``, ``String?``, ``Optional[str]`` and ``string | null``.
+_PLAIN = r"""(?:&(?:'\w++[\x20\t]++)?)?[A-Za-z_][\w.:]*+(?:[\[<](?:[^\n"=<>\[\]]|[\[<][^\n"=<>\[\]]*+[\]>])*+[\]>])?[?!]?"""
+_TYPE = rf"{_PLAIN}(?:[\x20\t]*\|[\x20\t]*{_PLAIN})*+"
+# A target name, an assignment sign with or without a type before it, and a quoted string or a bare value.
+# ``declared`` is the name where the type follows without a sign, as in ``var name string = "..."``.
+# Names begin only where a run of their characters does, so long runs are read once.
 PAIR = re.compile(
-    r"""["']?\b([A-Za-z_][A-Za-z0-9_.-]{0,63})["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]]+))""", re.A)
-NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]{0,63}", re.A)
+    rf"""(?<![A-Za-z0-9_.-])(?:(?:(?:var|const)[\x20\t]++(?P<declared>{_NAME})[\x20\t]++(?={_NAME}[\x20\t]*=))|(?P<plain>{_NAME})[\x20\t]++(?=string[\x20\t]*=))?"""
+    rf"""[0-9.-]*+(?P<name>{_NAME})["']?[\x20\t]*(?::[\x20\t]*{_TYPE}[\x20\t]*=(?=[\x20\t]*["'])|:=|=>|[:=])[\x20\t]*"""
+    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]+))""", re.A)
+NAME = re.compile(_NAME, re.A)
 # How strongly a part of a target's name points to a secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "credential": 0.9, "credentials": 0.9,
              "token": 0.8, "apikey": 0.9, "private": 0.6, "auth": 0.5, "key": 0.5, "signature": 0.4, "salt": 0.4}
@@ -49,14 +57,15 @@ def named_literals(text: str) -> list[tuple[int, int]]:
     known: dict[str, tuple[int, int]] = {}
     found = set()
     for m in PAIR.finditer(text):
-        group = m.lastindex
+        group = m.lastgroup
         value, span = m[group], m.span(group)
-        if group == 4 and NAME.fullmatch(value) and value in known:
+        if group == "bare" and NAME.fullmatch(value) and value in known:
             span = known[value]
             value = text[span[0]: span[1]]
-        known[m[1]] = span
-        if literal_score(m[1], value) >= MIN_SCORE:
-            found.add(span)
+        for name in filter(None, m.group("declared", "plain", "name")):
+            known[name] = span
+            if literal_score(name, value) >= MIN_SCORE:
+                found.add(span)
     return sorted(found)
 
 

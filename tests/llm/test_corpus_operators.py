@@ -120,6 +120,16 @@ def test_secrets_by_shape_and_by_assignment():
     assert "abcdefgh1" not in secrets.redact(text, secrets.find_secrets(text))
 
 
+@pytest.mark.parametrize("declaration", [
+    'api_secret: str = "{}"', 'api_secret: Optional[str] = "{}"', "const apiSecret: string | null = '{}';", 'let api_secret: &\'static str = "{}";', 'let apiSecret: String? = "{}"',
+    'val apiSecret: String = "{}"', 'var apiToken string = "{}"', 'const apiToken Kind = "{}"', '\tapiToken string = "{}"', 'const string ApiToken = "{}";', "--db-password={}",
+    "x" * 100 + '_password = "{}"'])
+def test_secrets_in_declarations(declaration):
+    # An invented credential.
+    text = declaration.format("Zx81kPq0vTr")
+    assert "Zx81kPq0vTr" not in secrets.redact(text, secrets.find_secrets(text))
+
+
 def test_toxic_words_are_learnt_and_located(spark):
     rows = [(f"{_text(20)} {'blarg' if i % 4 == 0 else 'fine'} {_text(10)}", int(i % 4 == 0)) for i in range(400)]
     field = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
