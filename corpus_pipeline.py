@@ -15,7 +15,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told, such as empty texts and texts without letters."""
+    """Drops documents whose language can't be told, such as empty texts, texts without letters and texts in languages without a model."""
     numbered = docs.select(*COLUMNS).withColumn("text_key", F.xxhash64("text"))
     evidence = language_id.document_evidence(numbered).withColumn("text_key", F.xxhash64("text"))
     found = language_id.identify_languages(evidence, language_id.fit_trigrams(docs))

@@ -26,6 +26,8 @@ EVIDENCE_TRIGRAMS = 60
 # Rows of the parent level that a host's or domain's own counts are mixed with.
 PRIOR_ROWS = 20.0
 MIN_CONFIDENCE = 0.5
+# Log likelihood of a trigram where all are equally likely; a text in a known language fits its model better than that.
+BACKGROUND = -np.log(BUCKETS)
 
 # ASCII letters in lower case; every other ASCII byte is a blank.
 _FOLD = np.where(ALPHANUMERIC, np.arange(256), 32).astype(np.uint32)
@@ -73,7 +75,11 @@ def fit_trigrams(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> Model:
 
 
 def text_evidence(texts: DataFrame, model: Model) -> DataFrame:
-    """``texts`` with ``evidence``, each language's log likelihood, in place of ``text``; null if it has no letters."""
+    """``texts`` with ``evidence``, each language's log likelihood, in place of ``text``.
+
+    It is null if the text has no letters or fits no language, such as texts
+    in languages without a model and encoded data.
+    """
     langs, table = model
     others = [f for f in texts.schema.fields if f.name != "text"]
     names = [f.name for f in others]
@@ -86,8 +92,10 @@ def text_evidence(texts: DataFrame, model: Model) -> DataFrame:
                 scores = np.empty((end - first, len(langs)))
                 for k in range(len(langs)):
                     sums = np.concatenate([[0.0], np.cumsum(np.where(letters, table[k][codes], 0), dtype=np.float64)])
-                    scores[:, k] = np.diff(sums[offsets]) * np.minimum(1, EVIDENCE_TRIGRAMS / np.maximum(n, 1))
-                evidence = pa.array([s if m else None for s, m in zip(scores.tolist(), n.tolist())], pa.list_(pa.float64()))
+                    scores[:, k] = np.diff(sums[offsets])
+                fits = (n > 0) & (scores.max(axis=1) > n * BACKGROUND)
+                scores *= np.minimum(1, EVIDENCE_TRIGRAMS / np.maximum(n, 1))[:, None]
+                evidence = pa.array([s if f else None for s, f in zip(scores.tolist(), fits.tolist())], pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([*(c.slice(first, end - first) for c in batch.columns[: len(names)]), evidence], [*names, "evidence"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), "evidence array<double>"])
@@ -105,8 +113,9 @@ def identify_languages(rows: DataFrame, model: Model, min_confidence: float = MI
 
     ``declared`` is the language named in the markup, ``suffix`` the last part
     of the address.  Missing evidence (null) is left out.  A text without
-    letters is rejected: its language is null and its confidence 0; so is one
-    whose best language stays below ``min_confidence``.
+    letters or in none of the languages is rejected: its language is null and
+    its confidence 0.  The language is also null where the best one stays
+    below ``min_confidence``.
     """
     langs, _ = model
     if not langs:

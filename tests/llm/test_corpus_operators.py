@@ -95,6 +95,15 @@ def test_language_follows_text_and_falls_back_on_declarations(spark):
     assert _ids(language_id.identify_languages(pages, model), "page_id", "language") == [(1, "en"), (2, "de"), (3, None), (4, None)]
 
 
+def test_texts_in_unknown_languages_are_rejected(spark):
+    rows = [("the house and the garden of the king " * 3, "en"), ("das haus und der garten des königs " * 3, "de")] * 20
+    model = language_id.fit_trigrams(spark.createDataFrame(rows, "text string, lang string"))
+    # The last text is made-up encoded data.
+    texts = ["the garden and the house", "kaikki ihmiset syntyvät vapaina ja tasavertaisina", "Все люди рождаются свободными", "人人生而自由", "qZx81kPq0vTrLw93HsYbNcJuQmXe"]
+    table = spark.createDataFrame([(i, t, "en", None, "a") for i, t in enumerate(texts)], "page_id long, text string, declared string, suffix string, host string")
+    assert _ids(language_id.identify_languages(table, model), "page_id", "language") == [(0, "en"), *((i, None) for i in range(1, 5))]
+
+
 def test_token_counts_equal_the_tokenizer_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     parts = ["'s", "'ll", " ", "  ", "\n", "the", " The", "12", "é", "!?", "\t", "<|endoftext|>", "日本", "😀", "'"]
