@@ -8,7 +8,8 @@ byte, so equal digests of different texts never join documents.  Run again
 over the same folders, both streams take in only the files that are new.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,11 @@ from geoscope.llm.tables import broadcast_if_small, stored
 from geoscope.sources.workdir import new_work_dir
 from geoscope.streaming.sources import parquet_stream
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Entries lie on disk.  Room isn't reserved ahead: that takes 4 MB for every partition, however few its entries.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Names a stored document.
 PLACE = ["file", "row"]
 
@@ -36,6 +40,18 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def remember_texts(spark: SparkSession, documents: str, state: str, id_col: str = "doc_id", text_col: str = "text",
                    digest: Callable[[Column], Column] = sha256) -> None:
     """Takes all new files of the Parquet table ``documents`` into the log and the entries kept under ``state``."""
@@ -47,12 +63,8 @@ def remember_texts(spark: SparkSession, documents: str, state: str, id_col: str
     # A document without an id stays only if no other has its text.
     first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "file", "row"))
     entries = spark.readStream.schema(log.schema).parquet(f"{state}/log").groupBy("digest").agg(first, F.count("*"))
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
-    try:
+    with _state_on_disk(spark):
         entries.writeStream.outputMode("update").option("checkpointLocation", f"{state}/entries").trigger(availableNow=True).start(format="noop").awaitTermination()
-    finally:
-        spark.conf.set(STATE_PROVIDER, before)
 
 
 def _clashes(copies: DataFrame) -> DataFrame:
@@ -69,8 +81,9 @@ def mark_copies(spark: SparkSession, documents: str, state: str, text_col: str =
     first; rows without an id follow all others.
     """
     log = spark.read.parquet(f"{state}/log")
-    entries = spark.read.format("statestore").load(f"{state}/entries").select("key.digest", F.col("value.min").alias("first"), F.col("value.count").alias("n"))
-    marked = stored(log.join(entries, "digest"), "marked")
+    with _state_on_disk(spark):
+        entries = spark.read.format("statestore").load(f"{state}/entries").select("key.digest", F.col("value.min").alias("first"), F.col("value.count").alias("n"))
+        marked = stored(log.join(entries, "digest"), "marked")
     hits = broadcast_if_small(stored(marked.filter("n > 1").select(*PLACE, "digest"), "hits"), 200)
     copies = spark.read.parquet(documents).select(*_place(), one_space(text_col).alias("text")).join(hits, PLACE)
     clashes = stored(_clashes(copies), "clashes")
