@@ -10,7 +10,7 @@ holds.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoscope.plans import approx, classifier, incremental, quality, reports, timeline, users, words
+from geoscope.plans import approx, archive, classifier, incremental, quality, reports, timeline, users, words
 from geoscope.sources import feed, sinks
 from geoscope.sources.tables import query_terms as _query_terms
 from geoscope.sources.tables import read_stop_words as _read_stop_words
@@ -369,19 +369,23 @@ def export_post_lines(spark, data_dir):
 
 
 def incremental_posts_by_country(spark, data_dir):
-    """Builds the stored table from the posts, merges the feed's good lines as one batch, twice.
-
-    The second merge is a no-op: the batch id is already in the commit log.
-    """
+    """Posts per country, stored as one batch for the posts and one for the feed; a batch stored twice counts once."""
     store = new_work_dir(spark, "incremental_posts_by_country")
-    incremental.create_store(spark, store, _posts(spark, data_dir))
-    batch = feed.ingest_post_lines(_lines(spark, data_dir))
-    batch_id = _path(data_dir, "post_lines")
-    incremental.merge_batch(spark, store, batch, batch_id)
-    incremental.merge_batch(spark, store, batch, batch_id)
+    incremental.store_batch(_posts(spark, data_dir), store, "posts")
+    for _ in range(2):
+        incremental.store_batch(feed.ingest_post_lines(_lines(spark, data_dir)), store, "feed")
     return incremental.read_counts(spark, store)
 
 
+def merge_post_archive(spark, data_dir):
+    """The dated post archive after a feed is merged into it; bad lines go to a quarantine table."""
+    work = new_work_dir(spark, "merge_post_archive")
+    archive.merge_posts(spark, f"{work}/archive", _posts(spark, data_dir))
+    feed.write_ingest(_lines(spark, data_dir), f"{work}/feed")
+    archive.merge_posts(spark, f"{work}/archive", feed.read_ingested_posts(spark, f"{work}/feed"))
+    return archive.read_archive(spark, f"{work}/archive")
+
+
 # ---- sketches -----------------------------------------------------------------------------------
 
 def approx_corpus_profile(spark, data_dir):

@@ -1,89 +1,20 @@
-"""A stored per-country count table kept up to date batch by batch.
+"""Per-country counts kept up to date batch by batch.
 
-The table lives under one folder as immutable snapshots plus a commit log:
-
-* ``<store>/snapshots/<id>/`` holds one full version of the table;
-* ``<store>/log/`` holds one row per committed version:
-  ``(version, batch_id, snapshot)``.
-
-Merging a batch reads the latest committed snapshot, adds the batch's
-per-country counts with a full outer join (new countries are inserted) and
-writes a new snapshot, then appends its log row, which is the commit.  A
-batch whose id is already in the log is skipped, so re-running a merge
-never counts a batch twice.  A crash before the commit leaves an unused
-snapshot folder and no change to the table.  One writer at a time.
+Each batch's counts are one partition, named by the batch, and reading adds
+them up.  Storing a batch again replaces its partition, so nothing counts twice.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("batch_id", T.StringType(), False),
-    T.StructField("snapshot", T.StringType(), False),
-])
-
-
-def country_counts(posts: DataFrame) -> DataFrame:
-    return posts.groupBy("country_name").agg(F.count(F.lit(1)).alias("n_posts"))
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _log(spark: SparkSession, store: str) -> DataFrame:
-    log_path = f"{store}/log"
-    if not _path_exists(spark, log_path):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path)
-
-
-def _commit(spark: SparkSession, store: str, counts: DataFrame, version: int, batch_id: str) -> None:
-    snapshot = f"{store}/snapshots/{version:08d}-{uuid.uuid4().hex}"
-    counts.write.mode("errorifexists").parquet(snapshot)
-    entry = spark.createDataFrame([(version, batch_id, snapshot)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{store}/log")
-
-
-def merged_batches(spark: SparkSession, store: str) -> DataFrame:
-    """The commit log: one row per merged batch."""
-    return _log(spark, store)
+def store_batch(posts: DataFrame, store: str, batch_id: str) -> None:
+    """Stores the per-country counts of a batch of posts, in place of what the batch stored before."""
+    counts = posts.groupBy("country_name").agg(F.count(F.lit(1)).alias("n_posts"))
+    (counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(store))
 
 
 def read_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed version of the table: ``(country_name, n_posts)``."""
-    latest = _log(spark, store).orderBy(F.desc("version")).limit(1).collect()
-    if not latest:
-        raise FileNotFoundError(f"no committed count table under {store}")
-    return spark.read.parquet(latest[0]["snapshot"])
-
-
-def create_store(spark: SparkSession, store: str, posts: DataFrame, batch_id: str = "initial") -> None:
-    """Creates the table from the per-country counts of ``posts``; fails if it exists."""
-    if _path_exists(spark, f"{store}/log"):
-        raise FileExistsError(f"a count table already exists under {store}")
-    _commit(spark, store, country_counts(posts), 0, batch_id)
-
-
-def merge_batch(spark: SparkSession, store: str, batch_posts: DataFrame, batch_id: str) -> bool:
-    """Adds a batch's per-country counts to the table; returns False if it was merged before."""
-    log = _log(spark, store)
-    if log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
-        return False
-    head = log.orderBy(F.desc("version")).limit(1).collect()
-    if not head:
-        raise FileNotFoundError(f"no committed count table under {store}")
-    current = spark.read.parquet(head[0]["snapshot"])
-    delta = country_counts(batch_posts).withColumnRenamed("n_posts", "_delta")
-    merged = current.join(delta, current["country_name"].eqNullSafe(delta["country_name"]), "full").select(
-        F.coalesce(current["country_name"], delta["country_name"]).alias("country_name"),
-        (F.coalesce(current["n_posts"], F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0))).alias("n_posts"),
-    )
-    _commit(spark, store, merged, head[0]["version"] + 1, batch_id)
-    return True
+    """Posts per country over all batches: ``(country_name, n_posts)``."""
+    return spark.read.parquet(store).groupBy("country_name").agg(F.sum("n_posts").alias("n_posts"))

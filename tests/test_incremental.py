@@ -2,27 +2,12 @@ from geoscope.plans import incremental
 from tests.conftest import make_posts
 
 
-def test_merge_is_idempotent_per_batch(spark, scratch):
+def test_a_batch_stored_again_replaces_itself(spark, scratch):
     store = f"{scratch}/store"
-    base = make_posts(spark, [dict(country_name="A"), dict(country_name="A"), dict(country_name="B")])
-    incremental.create_store(spark, store, base)
-    batch = make_posts(spark, [dict(country_name="B"), dict(country_name="C")])
-    assert incremental.merge_batch(spark, store, batch, "b1") is True
-    assert incremental.merge_batch(spark, store, batch, "b1") is False
-    got = sorted(tuple(r) for r in incremental.read_counts(spark, store).collect())
-    assert got == [("A", 2), ("B", 2), ("C", 1)]
-    assert incremental.merge_batch(spark, store, batch, "b2") is True
-    got = sorted(tuple(r) for r in incremental.read_counts(spark, store).collect())
-    assert got == [("A", 2), ("B", 3), ("C", 2)]
-    assert sorted(r.batch_id for r in incremental.merged_batches(spark, store).collect()) == ["b1", "b2", "initial"]
-
-
-def test_uncommitted_snapshot_is_ignored(spark, scratch):
-    store = f"{scratch}/store"
-    incremental.create_store(spark, store, make_posts(spark, [dict(country_name="A")]))
-    batch = make_posts(spark, [dict(country_name="A"), dict(country_name="B")])
-    # A merge that wrote its snapshot but stopped before its commit-log row.
-    incremental.country_counts(batch).write.parquet(f"{store}/snapshots/00000001-interrupted")
-    assert sorted(tuple(r) for r in incremental.read_counts(spark, store).collect()) == [("A", 1)]
-    assert incremental.merge_batch(spark, store, batch, "b1") is True
-    assert sorted(tuple(r) for r in incremental.read_counts(spark, store).collect()) == [("A", 2), ("B", 1)]
+    counts = lambda: sorted(tuple(r) for r in incremental.read_counts(spark, store).collect())
+    incremental.store_batch(make_posts(spark, [dict(country_name="A"), dict(country_name="A"), dict(country_name="B")]), store, "first")
+    for _ in range(2):
+        incremental.store_batch(make_posts(spark, [dict(country_name="B"), dict(country_name="C")]), store, "feed/2")
+        assert counts() == [("A", 2), ("B", 2), ("C", 1)]
+    incremental.store_batch(make_posts(spark, [dict(country_name="C")]), store, "feed/2")
+    assert counts() == [("A", 2), ("B", 1), ("C", 1)]
