@@ -10,7 +10,7 @@ holds.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoscope.plans import approx, archive, classifier, incremental, quality, reports, timeline, users, words
+from geoscope.plans import approx, archive, classifier, incremental, maps, quality, reports, timeline, travel, trends, users, words
 from geoscope.sources import feed, sinks
 from geoscope.sources.tables import query_terms as _query_terms
 from geoscope.sources.tables import read_stop_words as _read_stop_words
@@ -195,6 +195,33 @@ def duplicate_summary(spark, data_dir):
     return quality.duplicate_summary(_posts(spark, data_dir))
 
 
+def copied_texts(spark, data_dir):
+    """Wordings that several accounts post, mentions and links aside."""
+    return quality.copied_texts(_posts(spark, data_dir))
+
+
+# ---- maps and movement -------------------------------------------------------------------------
+
+def map_tiles(spark, data_dir):
+    """Posts and accounts of every tile of a zoomable world map."""
+    return maps.map_tiles(_posts(spark, data_dir))
+
+
+def activity_areas(spark, data_dir):
+    """Connected areas of dense posting, found from coordinates alone."""
+    return maps.activity_areas(_posts(spark, data_dir))
+
+
+def city_flows(spark, data_dir):
+    """How often accounts move from one US city to another."""
+    return travel.city_flows(_posts(spark, data_dir))
+
+
+def city_catchment(spark, data_dir):
+    """Posts of each US city, and posts of other place types nearest to it."""
+    return travel.city_catchment(_posts(spark, data_dir))
+
+
 # ---- words --------------------------------------------------------------------------------------
 
 def top_terms(spark, data_dir):
@@ -252,6 +279,16 @@ def post_terms(spark, data_dir):
     return words.post_terms(_posts(spark, data_dir))
 
 
+def trending_terms(spark, data_dir):
+    """Per country and day, the ten words whose use rose most above the week before."""
+    return trends.trending_terms(_posts(spark, data_dir), _stops(spark, data_dir))
+
+
+def distinctive_city_terms(spark, data_dir):
+    """The ten words that most set each US city apart from the others."""
+    return trends.distinctive_city_terms(_posts(spark, data_dir), _stops(spark, data_dir))
+
+
 def hashtag_ranking(spark, data_dir):
     """The k commonest hashtags of every exact country code."""
     return words.hashtag_ranking(_posts(spark, data_dir))

@@ -1,9 +1,11 @@
-"""Data-quality reports: exact repeated posts."""
+"""Data-quality reports: exact repeated posts, and wordings that several accounts post."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoscope.functions.text import lowercase, tokenize
 from geoscope.schema import POST_COLUMNS
+from geoscope.sources.workdir import stored
 
 
 def dedup_posts(posts: DataFrame) -> DataFrame:
@@ -25,3 +27,24 @@ def duplicate_summary(posts: DataFrame) -> DataFrame:
     )
     return summary.select("n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"),
                           "n_repeated_groups")
+
+
+def copied_texts(posts: DataFrame, min_users: int = 2) -> DataFrame:
+    """Wordings posted by at least ``min_users`` accounts, with their posts, accounts, countries and time span.
+
+    A wording is the lower-cased text without mentions, links and repeated
+    spaces.  Groups form on its digest; only the texts of wordings that
+    qualify are then read again and moved, one from each task.
+    """
+    linked = lambda t: t.startswith("@") | t.startswith("http://") | t.startswith("https://")
+    wording = F.array_join(F.filter(tokenize(lowercase("tweet_text")), lambda t: (t != "") & ~linked(t)), " ")
+    worded = posts.withColumn("wording", wording).filter("wording <> ''").withColumn("digest", F.unhex(F.sha2("wording", 256)))
+    # Counted by account and country first: a campaign of many posts is small then.
+    parts = worded.groupBy("digest", "username", "country_name").agg(
+        F.count("*").alias("n"), F.min("utc_time").alias("first"), F.max("utc_time").alias("last"))
+    groups = parts.groupBy("digest").agg(
+        F.sum("n").alias("n_posts"), F.count_distinct("username").alias("n_users"), F.count_distinct("country_name").alias("n_countries"),
+        F.min("first").alias("first_utc_time"), F.max("last").alias("last_utc_time"))
+    copied = stored(groups.filter(F.col("n_users") >= min_users), "copied_wordings")
+    texts = worded.select("digest", "wording").join(copied.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.min("wording").alias("wording"))
+    return copied.join(texts, "digest").select("wording", "n_posts", "n_users", "n_countries", "first_utc_time", "last_utc_time")
