@@ -465,7 +465,7 @@ def stream_local_hour_histogram(spark, data_dir):
     work = new_work_dir(spark, "stream_local_hour_histogram")
     _await(streams.local_hour_histogram(posts_stream(spark, _path(data_dir, "geoposts")), f"{work}/out",
                                         f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    return streams.read_local_hour_histogram(spark, f"{work}/out")
 
 
 def stream_city_ranking(spark, data_dir):

@@ -88,9 +88,10 @@ def city_term_lines(top: DataFrame) -> DataFrame:
 
     ``place_name TAB n_posts`` then ``TAB term TAB n`` per kept rank; position
     1.. in city order (busiest first, later name first on ties).  The terms of
-    a city are at most k, so collecting them per city is bounded.
+    a city are at most k, so collecting them per city is bounded.  Fails on a
+    city or term holding a tab or line break.
     """
-    per_city = top.groupBy("place_name", "n_posts").agg(
+    per_city = guard_text(top, ["place_name", "term"]).groupBy("place_name", "n_posts").agg(
         F.array_sort(F.collect_list(F.when(F.col("rank").isNotNull(),
                                            F.struct("rank", "term", "n")))).alias("_terms"))
     pairs = F.transform(F.col("_terms"), lambda t: F.concat_ws("\t", t["term"], t["n"].cast("string")))
@@ -103,7 +104,7 @@ def city_term_lines(top: DataFrame) -> DataFrame:
 
 
 def write_city_term_lines(lines: DataFrame, path: str) -> None:
-    write_lines(guard_text(lines, ["place_name"]), path, "line", order_by=["position"])
+    write_lines(lines, path, "line", order_by=["position"])
 
 
 def vocabulary_by_country(posts: DataFrame, stop_words: DataFrame, min_len: int = 2) -> DataFrame:

@@ -7,7 +7,7 @@ sinks:
 * a Parquet file sink (append mode), whose commit log makes every file
   land once;
 * ``foreachBatch`` writing a partition keyed by the micro-batch id with
-  dynamic partition overwrite (or overwriting a whole, complete-mode
+  dynamic partition overwrite (a folder per batch for a whole, complete-mode
   result), so a replayed batch rewrites its own output instead of adding
   to it.
 
@@ -30,17 +30,25 @@ from geoscope.schema import POST_COLUMNS
 from geoscope.sources.feed import ingest_layout
 
 
-def _complete_to_table(agg: DataFrame, out: str, checkpoint: str, finish=None, available_now: bool = True):
-    """Runs a streaming aggregation in complete mode; each trigger overwrites ``out``."""
+def _complete_to_table(agg: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Runs a streaming aggregation in complete mode; each trigger adds its table as ``<out>/epoch=<batch id>``.
 
+    The folder appears once it is complete, so :func:`read_running` always finds the latest whole table.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish is not None else batch
-        result.write.mode("overwrite").parquet(out)
+        (batch.withColumn("epoch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(out))
 
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, available_now)
 
 
+def read_running(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The latest table of a running report; empty before the first."""
+    latest = _latest_epoch(spark, out)
+    return spark.createDataFrame([], schema) if latest is None else latest
+
+
 def _start(writer, available_now: bool):
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -54,13 +62,13 @@ def _partitioned_by_batch(frame: DataFrame, batch_id: int, out: str, partition_c
 # ---- running counts -------------------------------------------------------------------------
 
 def posts_by_country(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Running posts per country; ``out`` always holds the latest complete counts."""
+    """Running posts per country."""
     agg = posts.groupBy("country_name").agg(F.count(F.lit(1)).alias("n_posts"))
     return _complete_to_table(agg, out, checkpoint, available_now=available_now)
 
 
 def read_posts_by_country(spark: SparkSession, out: str) -> DataFrame:
-    return global_position(spark.read.parquet(out), "n_posts", "country_name")
+    return global_position(read_running(spark, out, "country_name string, n_posts long"), "n_posts", "country_name")
 
 
 def local_hour_histogram(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True):
@@ -70,6 +78,10 @@ def local_hour_histogram(posts: DataFrame, out: str, checkpoint: str, available_
     return _complete_to_table(agg, out, checkpoint, available_now=available_now)
 
 
+def read_local_hour_histogram(spark: SparkSession, out: str) -> DataFrame:
+    return read_running(spark, out, "country_name string, local_hour long, n_posts long")
+
+
 def city_ranking(posts: DataFrame, out: str, checkpoint: str, country: str = "US", place_type: str = "city",
                  available_now: bool = True):
     """Running posts per city of a country."""
@@ -78,7 +90,7 @@ def city_ranking(posts: DataFrame, out: str, checkpoint: str, country: str = "US
 
 
 def read_city_ranking(spark: SparkSession, out: str) -> DataFrame:
-    return global_position(spark.read.parquet(out), "n_posts", "place_name")
+    return global_position(read_running(spark, out, "place_name string, n_posts long"), "n_posts", "place_name")
 
 
 def top_terms(posts: DataFrame, stop_words: DataFrame, out: str, checkpoint: str, country: str = "US",
@@ -171,7 +183,7 @@ def corpus_profile(posts: DataFrame, out: str, checkpoint: str, available_now: b
 def read_corpus_profile(spark: SparkSession, out: str) -> DataFrame:
     distinct = spark.read.parquet(f"{out}/distinct").groupBy().agg(*[
         F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in ("users", "countries", "places", "languages")])
-    stats = spark.read.parquet(f"{out}/stats")
+    stats = read_running(spark, f"{out}/stats", "n_posts long, min_lat double, min_lon double, max_lat double, max_lon double, sum_chars long, sum_words long")
     n = F.col("n_posts")
     return stats.crossJoin(distinct).select(
         "n_posts", "n_users", "n_countries", "n_places", "n_languages",

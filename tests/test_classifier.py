@@ -200,3 +200,23 @@ def test_evaluation_is_exact_on_separable_places(spark):
     assert row.n_answered == row.n_exact == row.n_hit_with_ties == row.n_test
     assert row.accuracy == 1.0 and row.coverage == 1.0
     assert row.majority_baseline == pytest.approx(1 / 6, abs=0.2)
+
+
+def test_classes_without_a_chance_are_not_scored(spark, monkeypatch):
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(12)]
+    rows = [dict(place_name=f"p{int(rng.paretovariate(0.7)) % 40}", tweet_text=" ".join(rng.sample(vocabulary, rng.randint(1, 6)))) for _ in range(600)]
+    posts = make_posts(spark, rows)
+    queries = spark.createDataFrame([(i, " ".join(rng.sample(vocabulary, 1 + i % 4))) for i in range(40)], "query_id long, text string")
+    monkeypatch.setattr(classifier, "LEADERS", 1)
+    every = classifier.place_scores(posts, queries)
+    rounded = lambda df: sorted((r.query_id, r.place_name, round(r.log_score, 9)) for r in df.collect())
+    assert rounded(classifier.winners(classifier.place_scores(posts, queries, best=1))) == rounded(classifier.winners(every))
+    assert classifier.place_scores(posts, queries, best=1).count() < every.count() / 2
+    best = {}
+    for q, place, score in sorted(rounded(every), key=lambda r: (r[0], -r[2], r[1])):
+        best.setdefault(q, []).append((place, score))
+    found = {}
+    for r in classifier.top_places(posts, queries, 3).orderBy("query_id", "position").collect():
+        found.setdefault(r.query_id, []).append((r.place_name, round(r.log_score, 9)))
+    assert found == {q: b[:3] for q, b in best.items()}

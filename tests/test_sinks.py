@@ -64,3 +64,12 @@ def test_post_lines_writer(spark, mini, scratch):
     assert len(lines) == 8 and all(len(r.value.split("\t")) == 13 for r in lines)
     with pytest.raises(Exception):
         sinks.write_post_lines(mini, f"{scratch}/feed")
+
+
+def test_written_names_and_words_hold_no_tab_or_line_break(spark, scratch):
+    answers = spark.createDataFrame([(1, "Two\nlines", -1.0, 0.3)], "query_id long, place_name string, log_score double, score double")
+    with pytest.raises(Exception, match="tab or line break"):
+        classifier.write_predictions(classifier.prediction_lines(answers), f"{scratch}/answers")
+    top = spark.createDataFrame([("Oslo", 3, 1, "a\tb", 2)], "place_name string, n_posts long, rank int, term string, n long")
+    with pytest.raises(Exception, match="tab or line break"):
+        words.write_city_term_lines(words.city_term_lines(top), f"{scratch}/lines")

@@ -33,6 +33,9 @@ def test_posts_by_country_survives_restart(spark, scratch):
     jobs.posts_by_country(posts_stream(spark, src, 1), out, ck).awaitTermination()
     expected = reports.posts_by_country(spark.createDataFrame(MINI_ROWS, POST_SCHEMA))
     assert _rows(jobs.read_posts_by_country(spark, out)) == _rows(expected)
+    # Every trigger's table stays readable while the next one is written.
+    assert sum(spark.read.parquet(f"{out}/epoch=0").toPandas()["n_posts"]) == 3
+    assert jobs.read_posts_by_country(spark, f"{scratch}/not_started").count() == 0
 
 
 def test_running_reports_match_batch(spark, scratch, mini, mini_stops):
@@ -44,7 +47,7 @@ def test_running_reports_match_batch(spark, scratch, mini, mini_stops):
     jobs.top_terms(posts_stream(spark, src, 1), mini_stops, f"{scratch}/t", f"{scratch}/ckt").awaitTermination()
     for q in jobs.corpus_profile(posts_stream(spark, src, 1), f"{scratch}/p", f"{scratch}/ckp"):
         q.awaitTermination()
-    assert _rows(spark.read.parquet(f"{scratch}/h")) == _rows(reports.local_hour_histogram(mini))
+    assert _rows(jobs.read_local_hour_histogram(spark, f"{scratch}/h")) == _rows(reports.local_hour_histogram(mini))
     assert _rows(jobs.read_city_ranking(spark, f"{scratch}/c")) == _rows(reports.city_ranking(mini))
     assert _rows(jobs.read_top_terms(spark, f"{scratch}/t")) == _rows(words.top_terms(mini, mini_stops))
     assert _rows(jobs.read_corpus_profile(spark, f"{scratch}/p")) == _rows(reports.corpus_profile(mini))
