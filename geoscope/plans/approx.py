@@ -1,48 +1,58 @@
 """Cheaper, bounded-memory forms of the reports for very large corpora.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``); heavy
-hitters use Spark's frequent-items sketch (``approx_top_k``).  Each
-sketch is built per task and merged, so memory stays fixed however many
-rows or distinct values arrive; only the sketches are shuffled.
+Distinct counts use HyperLogLog sketches; heavy hitters use Spark's
+frequent-items sketch.  Sketches are built per task, merged within groups of
+tasks, then once more, so memory stays fixed however many rows or distinct
+values arrive, and no single task reads a sketch from every other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoscope.operators.ranking import with_position
 from geoscope.operators.terms import report_terms
 from geoscope.plans.reports import PROFILE_DISTINCTS, PROFILE_METRICS, _additive_stats, us_cities
 
-# Relative standard deviation of the distinct-count sketches (1% keeps results well within 5%).
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of a distinct-count sketch's registers: a standard error of about 0.8%.
+REGISTERS_LOG2 = 14
+# Groups of tasks whose sketches are merged first.
+MERGE_GROUPS = 256
 # Counters kept by the frequent-items sketch (Spark allows up to 1,000,000).  Such a sketch
 # with M counters over N items errs by at most about 3.5 * N / M, here about 0.005% of N,
 # well inside the 0.1% the reports promise; tests/test_approx.py checks it on real tables.
 SKETCH_ITEMS = 65_536
 
 
-def approx_top_items(col: Column, k: int, max_items: int = SKETCH_ITEMS) -> Column:
-    """The ``k`` most frequent values with estimated counts: ``array<struct<item, count>>``."""
-    return F.call_function("approx_top_k", col, F.lit(k), F.lit(max_items))
+def _in_groups(df: DataFrame) -> DataFrame:
+    return df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
 
 
-def approx_corpus_profile(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """The corpus profile with sketched distinct counts; all other values exact.
+def approx_top_items(df: DataFrame, col: str, k: int, max_items: int = SKETCH_ITEMS) -> DataFrame:
+    """One row with the ``k`` most frequent values and their estimated counts: ``_top array<struct<item, count>>``."""
+    size = F.lit(max_items)
+    sketches = _in_groups(df).groupBy("_group").agg(F.call_function("approx_top_k_accumulate", F.col(col), size).alias("_sketch"))
+    merged = sketches.agg(F.call_function("approx_top_k_combine", F.col("_sketch"), size).alias("_sketch"))
+    return merged.select(F.call_function("approx_top_k_estimate", F.col("_sketch"), F.lit(k)).alias("_top"))
 
-    Everything is one global aggregation: the sketches are ordinary
-    aggregation buffers, so no per-distinct row copies are made.
-    """
-    additive = _additive_stats(posts)
-    sketches = posts.agg(*[F.approx_count_distinct(c, rsd).alias(name) for name, c in PROFILE_DISTINCTS.items()])
-    return additive.crossJoin(sketches).select(*PROFILE_METRICS)
+
+def approx_distinct(df: DataFrame, columns: dict[str, str], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Rows ``n_posts`` and estimated distinct values per ``keys``: ``columns`` names each count and its column."""
+    # The sketches ignore empty strings, which count as a value here.
+    sketch = lambda c: F.hll_sketch_agg(F.concat(F.lit("_"), F.col(c)), F.lit(REGISTERS_LOG2))
+    sketches = _in_groups(df).groupBy(*keys, "_group").agg(F.count(F.lit(1)).alias("_n"), *(sketch(c).alias(name) for name, c in columns.items()))
+    return sketches.groupBy(*keys).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_posts"), *(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(name)), F.lit(0)).alias(name) for name in columns))
+
+
+def approx_corpus_profile(posts: DataFrame) -> DataFrame:
+    """The corpus profile with sketched distinct counts; all other values exact."""
+    sketches = approx_distinct(posts, PROFILE_DISTINCTS).drop("n_posts")
+    return _additive_stats(posts).crossJoin(sketches).select(*PROFILE_METRICS)
 
 
-def approx_distinct_users_by_country(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_users_by_country(posts: DataFrame) -> DataFrame:
     """Exact posts and sketched distinct accounts per country."""
-    return posts.groupBy("country_name").agg(
-        F.count(F.lit(1)).alias("n_posts"),
-        F.approx_count_distinct("username", rsd).alias("n_users"),
-    )
+    return approx_distinct(posts, {"n_users": "username"}, ("country_name",))
 
 
 def _ranked_items(sketch_row: DataFrame, name: str, count_col: str) -> DataFrame:
@@ -55,7 +65,7 @@ def approx_top_terms(posts: DataFrame, stop_words: DataFrame, country: str = "US
                      min_len: int = 2, max_items: int = SKETCH_ITEMS) -> DataFrame:
     """The k commonest lower-cased words of a country's posts from a frequent-items sketch."""
     terms = report_terms(posts.filter(F.col("country_code") == country), stop_words, lower=True, min_len=min_len)
-    return _ranked_items(terms.agg(approx_top_items(F.col("term"), k, max_items).alias("_top")), "term", "n")
+    return _ranked_items(approx_top_items(terms, "term", k, max_items), "term", "n")
 
 
 def approx_city_ranking(posts: DataFrame, country: str = "US", place_type: str = "city", k: int = 1000,
@@ -65,5 +75,4 @@ def approx_city_ranking(posts: DataFrame, country: str = "US", place_type: str =
     ``k`` = 1000 reports every city above 0.2% of the country's city posts.
     """
     cities = us_cities(posts, country, place_type).select("place_name")
-    return _ranked_items(cities.agg(approx_top_items(F.col("place_name"), k, max_items).alias("_top")),
-                         "place_name", "n_posts")
+    return _ranked_items(approx_top_items(cities, "place_name", k, max_items), "place_name", "n_posts")
