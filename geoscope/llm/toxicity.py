@@ -105,7 +105,7 @@ def fit_toxicity(labelled: DataFrame) -> Field:
     Rows without text or label are left out.  Reads about WORD_DOCUMENTS rows, picked by a hash of the text.
     """
     labelled = stored(labelled.select("text", "toxic").filter("text is not null and toxic is not null")
-                      .withColumn("pick", F.pmod(F.xxhash64("text"), F.lit(1 << 30))).filter("pick is not null"), "labelled")
+                      .withColumn("pick", F.pmod(F.xxhash64("text"), F.lit(1 << 30))), "labelled")
     share = min(1.0, WORD_DOCUMENTS / max(1, labelled.count()))
     sample = labelled.filter(F.col("pick") < int(share * (1 << 30)))
 
@@ -179,11 +179,18 @@ def score_toxicity(texts: DataFrame, field: Field, text_col: str = "text") -> Da
     return texts.select(*(F.col(f"`{n}`") for n in names), text_col).mapInArrow(run, schema)
 
 
+def sampled_labels(labels: DataFrame, id_col: str = "doc_id", expected: int = WORD_DOCUMENTS) -> DataFrame:
+    """About ``expected`` rows of ``labels``, picked by a hash of the id; all if there are fewer."""
+    share = min(1.0, expected / max(1, labels.count()))
+    return labels.filter(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled documents outside a held-out fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out).select("doc_id", "toxic")
-    field = fit_toxicity(documents.join(labels, "doc_id"))
+    # The sample's size is bounded, so it goes to the texts and not they to it.
+    field = fit_toxicity(documents.join(F.broadcast(sampled_labels(labels)), "doc_id"))
     return score_toxicity(documents, field).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
