@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -201,36 +202,52 @@ def test_quotes_of_different_parts_of_one_source_are_all_found(spark):
     assert {i for i, s in enumerate(starts) if any(i != j and abs(s - t) <= 60 - 50 for j, t in enumerate(starts))} <= holders
 
 
+def test_compact_windows_cover_every_passage_once():
+    rng = np.random.default_rng(5)
+    rows = np.array([0, 0, 3, 40, 90, 90, 130])
+    hashes = rng.integers(1, 60, 130).astype(np.uint64)
+    windows = list(zip(*passage_dedup.compact_windows(hashes, rows, 8)))
+    for first, end in zip(rows[:-1], rows[1:]):
+        for start in range(first, end - 7):
+            smallest = start + int(np.argmin(hashes[start: start + 8]))
+            assert [int(c) for c, left, right in windows if c - left <= start <= c and c <= start + 7 <= c + right] == [smallest]
+
+
 def test_passages_match_across_inserted_deleted_and_changed_words(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [words, words[:30] + words[31:], words[:30] + ["new"] + words[30:], ["other", *words[1:]]]
     hashes = [next(passage_dedup._shingles(pa.array([" ".join(r)]))) for r in rows]
-    aligned = lambda a, b: passage_dedup.aligned_passage(a, b, 10, 10, 46, passage_dedup.most_apart(a, b))
-    assert [aligned(hashes[0], h) for h in hashes[1:]] == [
-        (0, 55, 0, 54, 51 / 60), (0, 55, 0, 56, 52 / 61), (1, 55, 1, 55, 1.0)]
+    assert [passage_dedup.common_passages(hashes[0], h, 46) for h in hashes[1:]] == [
+        [(0, 56, 0, 55, 51 / 60)], [(0, 56, 0, 57, 52 / 61)], [(1, 56, 1, 56, 1.0)]]
     short = [next(passage_dedup._shingles(pa.array([" ".join(w)]))) for w in (words[:50], [words[0], "other", *words[2:50]])]
-    assert aligned(*short) == (0, 45, 0, 45, 44 / 48)
+    assert passage_dedup.common_passages(*short, 46) == [(0, 46, 0, 46, 44 / 48)]
     texts = spark.createDataFrame([(i, " ".join([_text(30), *r, _text(30)])) for i, r in enumerate(rows[:2])], "doc_id long, text string")
     assert [r.end_word - r.start_word for r in passage_dedup.repeated_passages(texts).collect()] in ([59], [60])
 
 
-@pytest.mark.parametrize("pairs_per_place", [0, 8])
-def test_copies_unlike_the_first_text_are_connected_with_each_other(spark, monkeypatch, pairs_per_place):
-    monkeypatch.setattr(passage_dedup, "PAIRS_PER_PLACE", pairs_per_place)
+def test_copies_unlike_the_first_text_are_connected_with_each_other(spark):
     # A phrase of 25 words is in all texts; three different surroundings make passages of 60 words, each in four texts.
     phrase, sides = _text(25), [(_text(18), _text(17)) for _ in range(3)]
     rows = [(i, " ".join([_text(40), sides[i % 3][0], phrase, sides[i % 3][1], _text(40)])) for i in range(12)]
-    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert all(r.doc_id % 3 == r.match_id % 3 for r in found)
-    # The phrase's own blocks must connect each four, also without the blocks of their surroundings.
-    texts = spark.createDataFrame([(i, t) for i, t in rows], "text_key long, text string")
-    shingles = {i: next(passage_dedup._shingles(pa.array([t]))) for i, t in rows}
-    places = spark.createDataFrame([(7, i, 40 + 18 + 3) for i in shingles], "key long, text_key long, at int")
-    group = {i: i for i in shingles}
-    for r in passage_dedup._all_passages(places, texts, 46).collect():
-        low, high = sorted((group[r.text_key], group[r.other_key]))
+    group = {i: i for i in range(12)}
+    for r in passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        low, high = sorted((group[r.doc_id], group[r.match_id]))
         group = {i: low if g == high else g for i, g in group.items()}
-    assert group == {i: i % 3 for i in shingles}
+    assert group == {i: i % 3 for i in range(12)}
+
+
+def test_nearly_all_similar_passages_are_found(spark):
+    """Against comparing all stretches of 50 words of all texts."""
+    passages = [_text(56) for _ in range(40)]
+    rows = [(i, " ".join([_text(30), _edited(passages[i % 40], i // 40), _text(30)])) for i in range(120)]
+    sets = []
+    for _, text in rows:
+        words = text.split(" ")
+        sets.append([{tuple(words[j: j + 5]) for j in range(k, k + 46)} for k in range(len(words) - 49)])
+    holders = {i for i, j in combinations(range(120), 2) if i % 40 == j % 40 and any(len(x & y) >= 0.75 * len(x | y) for x in sets[i] for y in sets[j]) for i in (i, j)}
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id % 40 == r.match_id % 40 for r in found)
+    assert len(holders & {i for r in found for i in (r.doc_id, r.match_id)}) >= 0.9 * len(holders) > 90
 
 
 def test_url_rules_and_learnt_verdicts(spark):
