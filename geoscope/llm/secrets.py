@@ -1,8 +1,8 @@
 """Secret scanner: known secret shapes, and literals assigned to sensitively named targets.
 
-The assignment part reads source and configuration text as ``name = literal``
-pairs (``=``, ``:``, ``:=`` and ``=>``, quoted or bare, with or without a
-quoted name).  A name that is assigned another name takes over its literal, so
+The assignment part splits source and configuration text into words and reads
+``name = literal`` pairs from them (``=``, ``:``, ``:=`` and ``=>``, quoted or
+bare, with or without a quoted name).  A name that is assigned another name takes over its literal, so
 ``k = "..."`` followed by ``db_password = k`` marks the literal of ``k``.
 """
 
@@ -20,24 +20,24 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
 KINDS = ("assign", "access", "hex", "named")
 
-_NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
-# A declared type, as in ``str``, ``&'static str``, ``String?``, ``Optional[str]`` and ``string | null``.
-_PLAIN = r"""(?:&(?:'\w++[\x20\t]++)?)?[A-Za-z_][\w.:]*+(?:[\[<](?:[^\n"=<>\[\]]|[\[<][^\n"=<>\[\]]*+[\]>])*+[\]>])?[?!]?"""
-_TYPE = rf"{_PLAIN}(?:[\x20\t]*\|[\x20\t]*{_PLAIN})*+"
-# A target name, an assignment sign with or without a type before it, and a quoted string or a bare value.
-# ``declared`` is the name where the type follows without a sign, as in ``var name string = "..."``.
-# Names begin only where a run of their characters does, so long runs are read once.
-PAIR = re.compile(
-    rf"""(?<![A-Za-z0-9_.-])(?:(?:(?:var|const)[\x20\t]++(?P<declared>{_NAME})[\x20\t]++(?={_NAME}[\x20\t]*=))|(?P<plain>{_NAME})[\x20\t]++(?=string[\x20\t]*=))?"""
-    rf"""[0-9.-]*+(?P<name>{_NAME})["']?[\x20\t]*(?::[\x20\t]*{_TYPE}[\x20\t]*=(?=[\x20\t]*["'])|:=|=>|[:=])[\x20\t]*"""
-    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]+))""", re.A)
-NAME = re.compile(_NAME, re.A)
+# The words of source and configuration texts.  A bare value belongs to the sign before it; each
+# character is read once, and an escaped one outside of a string opens none.
+TOKEN = re.compile(
+    r"""(?P<string>\"{3}(?s:\\.|[^\\])*?\"{3}|'{3}(?s:\\.|[^\\])*?'{3}|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')"""
+    r"""|(?P<name>[A-Za-z_][A-Za-z0-9_.-]*+)"""
+    r"""|(?P<sign>:=|=>|[:=])[\x20\t]*+(?P<bare>[^\s"',;(){}\[\]<>&|:=][^\s"',;(){}\[\]]*+)?"""
+    r"""|(?P<mark>\\.|[^\s\w])""", re.A)
+ENDS, IN_TARGET = frozenset("\n;,(){}"), frozenset("]-")
+NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*", re.A)
+# Attributes that name what the attribute ``value`` or ``content`` beside them holds.
+LABELS, LABELLED = {"key", "name", "id", "property"}, {"value", "content"}
 # How strongly a part of a target's name points to a secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "credential": 0.9, "credentials": 0.9,
              "token": 0.8, "apikey": 0.9, "private": 0.6, "auth": 0.5, "key": 0.5, "signature": 0.4, "salt": 0.4}
 # Values that stand for a secret without being one.
 PLACEHOLDER = re.compile(r"(?i)^(?:<.*|\$.*|%.*|\{.*|x+|\*+|\.+|none|null|true|false|undefined|changeme|example.*|your[_-].*|placeholder.*)$")
 MIN_SCORE = 1.5
+SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.I)
 
 Span = tuple[int, int, int, int]
 
@@ -52,21 +52,96 @@ def literal_score(name: str, literal: str) -> float:
     return weight * -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
 
 
+class _Assignments:
+    """Pairs names with literals, word by word, and keeps the spans of those that are secrets."""
+
+    def __init__(self, text: str):
+        self.text, self.known, self.found = text, {}, set()
+        self.names, self.quoted_name, self.in_tag, self.label = [], False, False, None
+        self.forget()
+
+    def forget(self) -> None:
+        self.targets, self.sign, self.spans, self.quoted, self.open = [], "", [], False, False
+
+    def close(self) -> None:
+        """Ends an assignment: its literal is known by the target's name from here on."""
+        if self.targets and self.spans:
+            value = "".join(self.text[a:b] for a, b in self.spans)
+            # Beside the last name there may be a type or a keyword, as in ``var name string = "..."``.
+            targets = self.targets if self.quoted and self.sign != ":" else self.targets[-1:]
+            last = targets[-1].lower()
+            if self.in_tag and last in LABELS:
+                self.label = value
+            else:
+                if self.in_tag and last in LABELLED and self.label:
+                    targets = [self.label]
+                for name in targets:
+                    self.known[name] = self.spans
+                    if literal_score(name, value) >= MIN_SCORE:
+                        self.found.update(self.spans)
+        self.forget()
+
+    def assign(self, sign: str, bare: str | None, span: tuple[int, int]) -> None:
+        typed = self.targets and self.sign == ":" and sign == "=" and bare is None and not self.quoted
+        if not typed:
+            names = self.names
+            self.close()
+            self.targets = names
+        self.sign, self.spans, self.names, self.open = sign, [], [], True
+        if bare:
+            self.spans, self.open = self.known.get(bare, [span]) if NAME.fullmatch(bare) else [span], False
+
+    def string(self, span: tuple[int, int]) -> None:
+        if self.targets and (self.open or (self.quoted and not self.names)):
+            self.spans, self.quoted, self.open = [*self.spans, span], True, False
+        else:
+            self.names, self.quoted_name = [self.text[span[0]: span[1]]], True
+
+    def name(self, name: str) -> None:
+        if self.open and self.spans and name in self.known:
+            self.spans, self.open = [*self.spans, *self.known[name]], False
+        else:
+            # A quoted name stands right before its sign.
+            self.names, self.quoted_name = [*([] if self.quoted_name else self.names[-2:]), name], False
+
+    def mark(self, mark: str) -> None:
+        if mark in ENDS or (mark == ">" and self.in_tag):
+            self.close()
+            self.names, self.in_tag = [], self.in_tag and mark != ">"
+        elif mark == "<" and self.sign != ":":
+            self.close()
+            self.names, self.in_tag, self.label = [], True, None
+        elif mark == "+" and self.spans:
+            self.open = True
+        elif mark not in IN_TARGET:
+            self.names = []
+
+
 def named_literals(text: str) -> list[tuple[int, int]]:
-    """Spans of literals whose own or inherited target names are sensitive."""
-    known: dict[str, tuple[int, int]] = {}
-    found = set()
-    for m in PAIR.finditer(text):
-        group = m.lastgroup
-        value, span = m[group], m.span(group)
-        if group == "bare" and NAME.fullmatch(value) and value in known:
-            span = known[value]
-            value = text[span[0]: span[1]]
-        for name in filter(None, m.group("declared", "plain", "name")):
-            known[name] = span
-            if literal_score(name, value) >= MIN_SCORE:
-                found.add(span)
-    return sorted(found)
+    """Spans of literals whose own or inherited target names are sensitive.
+
+    Reads strings with escapes and triple quotes, strings joined by ``+`` or
+    side by side, declarations with types, and markup attributes.
+    """
+    if not SENSITIVE_WORD.search(text):
+        return []
+    pairs, line = _Assignments(text), 0
+    for m in TOKEN.finditer(text):
+        kind = m.lastgroup
+        if "\n" in text[line: m.start()]:
+            pairs.mark("\n")
+        line = m.end()
+        if kind == "string":
+            quotes = 3 if m.end() - m.start() >= 6 and text[m.start()] == text[m.start() + 1] else 1
+            pairs.string((m.start() + quotes, m.end() - quotes))
+        elif kind == "name":
+            pairs.name(m[0])
+        elif kind == "mark":
+            pairs.mark(m[0])
+        else:
+            pairs.assign(m["sign"], m["bare"], m.span("bare"))
+    pairs.close()
+    return sorted(pairs.found)
 
 
 def find_secrets(text: str) -> list[Span]:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -140,6 +141,36 @@ def test_secrets_in_declarations(declaration):
     assert "Zx81kPq0vTr" not in secrets.redact(text, secrets.find_secrets(text))
 
 
+@pytest.mark.parametrize("line", [
+    r'db_password = "ab\"{}"', 'db_password = """{}"""', "db_password = \'\'\'\n{}\'\'\'", '<add key="DbPassphrase" value="{}"/>', '<meta content="x" name="y"><input name="api_token" value="{}">',
+    'db_password = "Zq7" + "{}"', 'k = "{}"\nother = 1\ndb_password = "a" + k', 'config["db_password"] = "{}"', '{{"a": "b", "client_secret": "{}"}}', 'user=me db_passphrase={}', 'Option: x\nlet api_secret: Option<String> = "{}"'])
+def test_secrets_in_strings_of_all_kinds(line):
+    # An invented credential.
+    text = line.format("Zx81kPq0vTr")
+    clean = secrets.redact(text, secrets.find_secrets(text))
+    assert "Zx81kPq0vTr" not in clean and ("DbPassphrase" in clean) == ("DbPassphrase" in text)
+
+
+@pytest.mark.parametrize("text", ["The key: a monkey said the password was = nothing", 'the "token" ring = "abcdefghij"', "author = somebodyelse", "see token. Then x: abcdefghijkl"])
+def test_prose_holds_no_named_literals(text):
+    assert secrets.named_literals(text) == []
+
+
+@pytest.mark.parametrize("part", ["a:b | ", "\\'", "key = '", '"""', "token: &<", "password.", "x="])
+def test_long_lines_are_read_in_one_pass(part):
+    text = "key " + part * (1_000_000 // len(part))
+    begin = time.process_time()
+    secrets.find_secrets(text)
+    assert time.process_time() - begin < 3
+
+
+def test_redacted_documents_keep_rows_and_columns(spark):
+    # An invented credential.
+    rows = [(1, 'db_password = "Zx81kPq0vTr"', "a"), (1, None, "b"), (None, "", "c")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, redacted string")
+    assert _ids(secrets.redact_documents(table), "doc_id", "text", "redacted") == sorted([(1, 'db_password = "[REDACTED]"', "a"), *rows[1:]], key=str)
+
+
 def test_toxic_words_are_learnt_and_located(spark):
     rows = [(f"{_text(20)} {'blarg' if i % 4 == 0 else 'fine'} {_text(10)}", int(i % 4 == 0)) for i in range(400)]
     field = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
