@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from geoscope.llm.tables import stored
 from geoscope.llm.words import ALPHANUMERIC, text_slices
 
-BUCKETS = 1 << 15
+# Bytes fall into so many symbols: blank, 26 letters, and classes of the bytes beyond ASCII.
+SYMBOLS = 64
 # Labelled texts read to fit the trigram models (expected number; fewer rows are all read).
 TRAINING_TEXTS = 20_000
 # A text counts as at most so many independent trigrams: neighbours repeat each other.
@@ -26,26 +27,38 @@ EVIDENCE_TRIGRAMS = 60
 # Rows of the parent level that a host's or domain's own counts are mixed with.
 PRIOR_ROWS = 20.0
 MIN_CONFIDENCE = 0.5
-# Log likelihood of a trigram where all are equally likely; a text in a known language fits its model better than that.
-BACKGROUND = -np.log(BUCKETS)
+# How much the counts of shorter runs weigh in the probability of a trigram's last symbol.
+SHORTER_RUNS = 20.0
+# A text in a known language may fit so much worse, in nats for each trigram, than the labelled texts on average.
+# Plain sentences of news or speech lie up to 3.6 below models of other prose, those in most other languages over 4.5.
+MOST_BELOW = 4.0
 
-# ASCII letters in lower case; every other ASCII byte is a blank.
-_FOLD = np.where(ALPHANUMERIC, np.arange(256), 32).astype(np.uint32)
-_FOLD[48:58] = 32
-_FOLD[65:91] += 32
+# Capitals are read as small letters; every other ASCII byte is a blank.
+_SYMBOL = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 + b % 37 if b >= 128 else 0 for b in range(256)], np.int32)
 
-Model = tuple[list[str], np.ndarray]
+# Languages, the log probability of every trigram's last symbol in each, and how well a text must fit each.
+Model = tuple[list[str], np.ndarray, np.ndarray]
 
 
 def _trigrams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the trigram at every byte, and whether it holds any letter."""
-    b = np.concatenate([_FOLD[data], np.full(2, 32, np.uint32)])
-    code = (b[:-2] * np.uint32(961) + b[1:-1] * np.uint32(31) + b[2:]) * np.uint32(2654435761)
-    return code >> np.uint32(17), b[1:-1] != 32
+    """The number of the trigram at every byte, and whether its middle is a letter."""
+    b = np.concatenate([_SYMBOL[data], np.zeros(2, np.int32)])
+    return (b[:-2] * SYMBOLS + b[1:-1]) * SYMBOLS + b[2:], b[1:-1] != 0
+
+
+def _smoothed(counts: np.ndarray) -> np.ndarray:
+    """Log probability of each trigram's last symbol, leaning on pairs and single symbols where trigrams are rare."""
+    pairs = counts.sum(axis=1)
+    single = pairs.sum(axis=1)
+    p = (single + 0.5) / (single.sum(axis=1, keepdims=True) + 0.5 * SYMBOLS)
+    for own in (pairs, counts):
+        p = np.expand_dims(p, 1)
+        p = (own + SHORTER_RUNS * p) / (own.sum(axis=-1, keepdims=True) + SHORTER_RUNS)
+    return np.log(p)
 
 
 def fit_trigrams(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> Model:
-    """Trigram models from ``text, lang``: the languages and their log probabilities, one row each.
+    """Trigram models from ``text, lang``.
 
     Reads about ``max_texts`` rows, picked by a hash of the text.  Rows without text or language are left out.
     """
@@ -60,8 +73,8 @@ def fit_trigrams(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> Model:
             for first, _, data, offsets in text_slices(batch.column(0)):
                 codes, letters = _trigrams(data)
                 for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-                    own = counts.setdefault(langs[first + i], np.zeros(BUCKETS, np.int64))
-                    own += np.bincount(codes[a:b][letters[a:b]], minlength=BUCKETS)
+                    own = counts.setdefault(langs[first + i], np.zeros(SYMBOLS ** 3, np.int64))
+                    own += np.bincount(codes[a:b][letters[a:b]], minlength=SYMBOLS ** 3)
         for lang, own in counts.items():
             at = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at, pa.int64()), pa.array(own[at])], ["lang", "bucket", "n"])
@@ -69,9 +82,11 @@ def fit_trigrams(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> Model:
     # At most one number for each language and bucket reaches the driver.
     rows = sample.mapInArrow(run, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(rows["lang"].unique())
-    table = np.full((len(langs), BUCKETS), 0.1)
-    table[[langs.index(x) for x in rows["lang"]], rows["bucket"].astype(int)] += rows["n"]
-    return langs, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
+    counts = np.zeros((len(langs), SYMBOLS ** 3))
+    counts[[langs.index(x) for x in rows["lang"]], rows["bucket"].astype(int)] = rows["n"]
+    table = _smoothed(counts.reshape(-1, SYMBOLS, SYMBOLS, SYMBOLS)).reshape(counts.shape)
+    usual = (counts * table).sum(axis=1) / np.maximum(counts.sum(axis=1), 1)
+    return langs, table.astype(np.float32), usual - MOST_BELOW
 
 
 def text_evidence(texts: DataFrame, model: Model) -> DataFrame:
@@ -80,7 +95,7 @@ def text_evidence(texts: DataFrame, model: Model) -> DataFrame:
     It is null if the text has no letters or fits no language, such as texts
     in languages without a model and encoded data.
     """
-    langs, table = model
+    langs, table, limits = model
     others = [f for f in texts.schema.fields if f.name != "text"]
     names = [f.name for f in others]
 
@@ -93,7 +108,7 @@ def text_evidence(texts: DataFrame, model: Model) -> DataFrame:
                 for k in range(len(langs)):
                     sums = np.concatenate([[0.0], np.cumsum(np.where(letters, table[k][codes], 0), dtype=np.float64)])
                     scores[:, k] = np.diff(sums[offsets])
-                fits = (n > 0) & (scores.max(axis=1) > n * BACKGROUND)
+                fits = (n > 0) & (scores > n[:, None] * limits).any(axis=1)
                 scores *= np.minimum(1, EVIDENCE_TRIGRAMS / np.maximum(n, 1))[:, None]
                 evidence = pa.array([s if f else None for s, f in zip(scores.tolist(), fits.tolist())], pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([*(c.slice(first, end - first) for c in batch.columns[: len(names)]), evidence], [*names, "evidence"])
@@ -117,7 +132,7 @@ def identify_languages(rows: DataFrame, model: Model, min_confidence: float = MI
     its confidence 0.  The language is also null where the best one stays
     below ``min_confidence``.
     """
-    langs, _ = model
+    langs = model[0]
     if not langs:
         kept = [c for c in rows.columns if c not in ("text", "declared", "suffix", "host")]
         return rows.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(None).cast("string").alias("text_language"))

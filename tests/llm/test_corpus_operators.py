@@ -106,6 +106,23 @@ def test_texts_in_unknown_languages_are_rejected(spark):
     assert _ids(language_id.identify_languages(table, model), "page_id", "language") == [(0, "en"), *((i, None) for i in range(1, 5))]
 
 
+def test_plain_sentences_are_kept_and_other_languages_rejected(spark, data_root):
+    """Models learnt from one kind of prose must not reject another."""
+    known = ["The weather was cold and the children stayed at home.", "We hold these truths to be self-evident, that all men are created equal.",
+             "Please send me the report before Friday so that we can discuss it.", "Alle Menschen sind frei und gleich an Würde und Rechten geboren.",
+             "Das Wetter war gestern schlecht, deshalb blieben wir zu Hause.", "Todos los seres humanos nacen libres e iguales en dignidad y derechos.",
+             "El perro corre por el parque todas las mañanas.", "Tous les êtres humains naissent libres et égaux en dignité et en droits.",
+             "Le chat dort sur le canapé pendant toute la journée."]
+    others = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti.",
+              "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności.", "Minden emberi lény szabadon születik és egyenlő méltósága és joga van.",
+              "Все люди рождаются свободными", "人人生而自由，在尊严和权利上一律平等。", "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar."]
+    documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    texts = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(known + others)], "page_id long, text string, declared string, suffix string, host string")
+    found = dict(_ids(language_id.identify_languages(texts, language_id.fit_trigrams(documents)), "page_id", "language"))
+    assert [i for i in range(len(known)) if found[i] is None] == [] and {found[i] for i in range(len(known), len(found))} == {None}
+    assert [found[i] for i in (0, 2, 5, 6, 7, 8)] == ["en", "en", "es", "es", "fr", "fr"]
+
+
 def test_token_counts_equal_the_tokenizer_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     parts = ["'s", "'ll", " ", "  ", "\n", "the", " The", "12", "é", "!?", "\t", "<|endoftext|>", "日本", "😀", "'"]
