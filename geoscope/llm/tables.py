@@ -1,46 +1,17 @@
 """Intermediate tables, size-checked broadcasts and connected components."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoscope.sources.workdir import new_work_dir
+from geoscope.operators.graph import components
+from geoscope.sources.workdir import stored
+
+__all__ = ["broadcast_if_small", "components", "stored"]
 
 # Most bytes of rows that a job hands to every task; beyond it, joins shuffle.
 BROADCAST_BYTES = 16 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the cluster's shared checkpoint folder and read back, so nothing recomputes it."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(table: DataFrame, row_bytes: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """A stored table with a broadcast hint if its counted rows of at most ``row_bytes`` fit; else unchanged."""
     return F.broadcast(table) if table.count() * row_bytes <= max_bytes else table
-
-
-def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """Connected components of ``edges(a, b)``: every vertex with the root it shares with all it can reach.
-
-    Each round replaces a vertex by its smallest neighbour and keeps only the
-    edges between different replacements.  Vertex numbers must be hashes:
-    their order is then random, and each round removes a constant share of
-    the vertices.  Returns ``vertex, root``.
-    """
-    edges = stored(edges.select("a", "b").filter("a <> b").distinct(), "edges")
-    roots = None
-    while not edges.isEmpty():
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        parents = stored(both.groupBy("a").agg(F.min("b").alias("b"))
-                         .select(F.col("a").alias("vertex"), F.least("a", "b").alias("parent")), "parents")
-        pa, pb = (parents.toDF(c, f"p{c}") for c in "ab")
-        edges = stored(edges.join(pa, "a").join(pb, "b").select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"))
-                       .filter("a <> b").distinct(), "edges")
-        if roots is None:
-            roots = parents.withColumnRenamed("parent", "root")
-        else:
-            step = parents.select(F.col("vertex").alias("root"), "parent")
-            roots = stored(roots.join(step, "root", "left").select("vertex", F.coalesce("parent", "root").alias("root")), "roots")
-    return spark.createDataFrame([], "vertex long, root long") if roots is None else roots
