@@ -16,7 +16,7 @@ from geoscope.sources.tables import query_terms as _query_terms
 from geoscope.sources.tables import read_stop_words as _read_stop_words
 from geoscope.sources.tables import read_table
 from geoscope.streaming import jobs as streams
-from geoscope.sources.workdir import new_work_dir
+from geoscope.sources.workdir import new_work_dir, stored
 from geoscope.streaming.sources import lines_stream, posts_stream, queries_stream
 
 
@@ -373,6 +373,11 @@ def place_classifier_evaluation(spark, data_dir):
     return classifier.place_classifier_evaluation(_posts(spark, data_dir))
 
 
+def place_classifier_evaluation_by_country(spark, data_dir):
+    """Held-out accuracy of the place classifier per true country."""
+    return classifier.place_classifier_evaluation_by_country(_posts(spark, data_dir))
+
+
 # ---- feed ingest ----------------------------------------------------------------------------------
 
 def ingest_post_lines(spark, data_dir):
@@ -423,6 +428,38 @@ def merge_post_archive(spark, data_dir):
     return archive.read_archive(spark, f"{work}/archive")
 
 
+def clean_posts(spark, data_dir):
+    """The repaired posts without repeats, written as a typed table."""
+    return stored(quality.clean_posts(_posts(spark, data_dir)), "clean_posts")
+
+
+# ---- movement, phrases and events ---------------------------------------------------------------
+
+def city_posting_rhythm(spark, data_dir):
+    """Posts per US city, local weekday and local hour."""
+    return timeline.city_posting_rhythm(_posts(spark, data_dir))
+
+
+def implausible_travel(spark, data_dir):
+    """Neighbouring posts of an account too far apart for the time between them."""
+    return travel.implausible_travel(_posts(spark, data_dir))
+
+
+def trips_abroad(spark, data_dir):
+    """Trips, visitors and mean days from each home country to each other country."""
+    return travel.trips_abroad(_posts(spark, data_dir))
+
+
+def common_phrases(spark, data_dir):
+    """The hundred most strongly bound word pairs of each language."""
+    return trends.common_phrases(_posts(spark, data_dir))
+
+
+def local_events(spark, data_dir):
+    """Places and dates with far more people posting than usual, and their leading word."""
+    return trends.local_events(_posts(spark, data_dir), _stops(spark, data_dir))
+
+
 # ---- sketches -----------------------------------------------------------------------------------
 
 def approx_corpus_profile(spark, data_dir):

@@ -1,8 +1,9 @@
-"""Data-quality reports: exact repeated posts, and wordings that several accounts post."""
+"""Data quality: repaired posts, exact repeated posts, and wordings that several accounts post."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoscope.functions.geo import has_position
 from geoscope.functions.text import lowercase, tokenize
 from geoscope.schema import POST_COLUMNS
 from geoscope.sources.workdir import stored
@@ -48,3 +49,31 @@ def copied_texts(posts: DataFrame, min_users: int = 2) -> DataFrame:
     copied = stored(groups.filter(F.col("n_users") >= min_users), "copied_wordings")
     texts = worded.select("digest", "wording").join(copied.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.min("wording").alias("wording"))
     return copied.join(texts, "digest").select("wording", "n_posts", "n_users", "n_countries", "first_utc_time", "last_utc_time")
+
+
+# Stored times in this range are seconds: as milliseconds they would lie in the early 1970s.
+SECONDS = (100_000_000, 99_999_999_999)
+LABELS = ("country_name", "country_code", "place_type", "place_name", "language", "username", "user_screen_name")
+
+
+def clean_posts(posts: DataFrame) -> DataFrame:
+    """One row per distinct post after repair, with the number of rows behind it.
+
+    Labels lose outer spaces, country codes are upper and place types lower
+    case, times in seconds become milliseconds, and impossible positions and
+    (0, 0) become null.  A post without a country takes the one that all other
+    posts of its place agree on.  Cleaning clean posts changes nothing.
+    """
+    time, latitude, longitude = (F.col(c) for c in ("utc_time", "latitude", "longitude"))
+    located = has_position() & ~((latitude == 0) & (longitude == 0))
+    repaired = posts.select(*POST_COLUMNS).withColumns({c: F.trim(c) for c in LABELS}).withColumns({
+        "country_code": F.upper("country_code"), "place_type": F.lower("place_type"), "utc_time": F.when(time.between(*SECONDS), time * 1000).otherwise(time),
+        "latitude": F.when(located, latitude), "longitude": F.when(located, longitude)})
+    known = F.coalesce((F.col("country_name") != "") & (F.col("country_code") != ""), F.lit(False))
+    country = F.struct("country_name", "country_code")
+    agreed = (repaired.filter(known & (F.col("place_name") != "")).groupBy("place_name").agg(F.min(country).alias("country"), F.max(country).alias("other"))
+              .filter("country = other").drop("other"))
+    # Only posts without a country are joined, so busy places don't move.
+    completed = repaired.filter(~known).join(agreed, "place_name", "left").withColumns(
+        {c: F.coalesce(F.col(f"country.{c}"), F.col(c)) for c in ("country_name", "country_code")})
+    return repaired.filter(known).unionByName(completed.select(*POST_COLUMNS)).groupBy(*POST_COLUMNS).agg(F.count("*").alias("n_rows"))

@@ -50,6 +50,14 @@ def city_local_hour_histogram(posts: DataFrame, country: str = "US", place_type:
             .groupBy("place_name", "local_hour").agg(F.count(F.lit(1)).alias("n_posts")))
 
 
+def city_posting_rhythm(posts: DataFrame, country: str = "US", place_type: str = "city") -> DataFrame:
+    """Posts per (city, local weekday 1=Monday..7, local hour) for a country's cities."""
+    ms = local_millis()
+    cities = posts.filter((F.col("country_code") == country) & (F.col("place_type") == place_type))
+    return (cities.select("place_name", iso_weekday(ms).alias("local_weekday"), hour_of_day(ms).alias("local_hour"))
+            .groupBy("place_name", "local_weekday", "local_hour").agg(F.count(F.lit(1)).alias("n_posts")))
+
+
 def daily_posts_by_country(posts: DataFrame) -> DataFrame:
     """Posts per (country, UTC calendar date)."""
     return (posts.select("country_name", calendar_date(F.col("utc_time")).alias("utc_date"))

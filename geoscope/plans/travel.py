@@ -1,11 +1,13 @@
-"""Movement and reach of cities: moves between them, and posts near them."""
+"""Movement of accounts between cities, countries and positions, and posts near cities."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoscope.functions.clock import day_number
+from geoscope.functions.clock import MS_PER_HOUR, day_number
 from geoscope.functions.geo import EARTH_KM, distance_km, has_position
 from geoscope.plans.reports import us_cities
+from geoscope.plans.timeline import MS_2000_01_01
+from geoscope.plans.users import user_home_country
 from geoscope.sources.workdir import stored
 
 # Side of the grid cells that posts and cities meet in, in degrees.
@@ -65,3 +67,58 @@ def city_catchment(posts: DataFrame, country: str = "US", place_type: str = "cit
     nearest = near.groupBy("latitude", "longitude").agg(F.min(F.struct("distance", "place_name"))["place_name"].alias("place_name"), F.max("n").alias("n"))
     counts = nearest.groupBy("place_name").agg(F.sum("n").alias("n_nearby_posts"))
     return cities.join(counts, "place_name", "left").select("place_name", "n_city_posts", F.coalesce("n_nearby_posts", F.lit(0)).alias("n_nearby_posts"))
+
+
+def implausible_travel(posts: DataFrame, min_km: float = 100.0, km_per_hour: float = 1000.0) -> DataFrame:
+    """Neighbouring posts of an account that lie farther apart than anyone travels in the time between.
+
+    Pairs up to ``min_km`` apart are never reported, as positions are rough.
+    As in :func:`city_flows`, posts are put in order within each UTC day and
+    the days are linked by their first and last posts.
+    """
+    visit = F.struct("utc_time", "latitude", "longitude")
+    visits = (posts.filter(has_position()).select("username", "utc_time", "latitude", "longitude").distinct()
+              .select("username", day_number("utc_time").alias("day"), visit.alias("later")))
+    within = visits.select("username", F.lag("later").over(Window.partitionBy("username", "day").orderBy("later")).alias("earlier"), "later")
+    days = visits.groupBy("username", "day").agg(F.min("later").alias("later"), F.max("later").alias("last"))
+    between = days.select("username", F.lag("last").over(Window.partitionBy("username").orderBy("day")).alias("earlier"), "later")
+    pairs = within.union(between).filter("earlier is not null").select(
+        "username", *(F.col(f"{side}.{c}").alias(f"{name}_{c}") for side, name in (("earlier", "from"), ("later", "to")) for c in ("utc_time", "latitude", "longitude")))
+    hours = (F.col("to_utc_time") - F.col("from_utc_time")) / MS_PER_HOUR
+    apart = distance_km(F.col("from_latitude"), F.col("from_longitude"), F.col("to_latitude"), F.col("to_longitude"))
+    return pairs.withColumn("distance_km", apart).filter((F.col("distance_km") > min_km) & (F.col("distance_km") > hours * km_per_hour))
+
+
+def _country_stays(posts: DataFrame) -> DataFrame:
+    """``username, country_name, first_day, last_day`` of every unbroken run of an account's posts in one country.
+
+    Runs are found within each UTC day.  Only a day's first and last run can
+    go on in another day, so an account's whole history is two rows a day.
+    """
+    dated = posts.select("username", day_number("utc_time").alias("day"), "utc_time", "country_name").distinct()
+    in_day = Window.partitionBy("username", "day").orderBy("utc_time", "country_name")
+    changed = ~F.col("country_name").eqNullSafe(F.lag("country_name").over(in_day))
+    runs = (dated.withColumn("changed", changed.cast("int")).withColumn("run", F.sum("changed").over(in_day)).filter("changed = 1")
+            .withColumn("last_run", F.max("run").over(Window.partitionBy("username", "day"))))
+    at_border = (F.col("run") == 1) | (F.col("run") == F.col("last_run"))
+    inner = runs.filter(~at_border).select("username", "country_name", F.col("day").alias("first_day"), F.col("day").alias("last_day"))
+    by_day = Window.partitionBy("username").orderBy("day", "run")
+    # Two runs of one day are apart even if in the same country: another one lies between them.
+    goes_on = (F.lag("country_name").over(by_day) == F.col("country_name")) & (F.lag("day").over(by_day) < F.col("day"))
+    stays = runs.filter(at_border).withColumn("new", F.when(goes_on, 0).otherwise(1)).withColumn("stay", F.sum("new").over(by_day))
+    return inner.union(stays.groupBy("username", "stay").agg(F.first("country_name").alias("country_name"), F.min("day").alias("first_day"), F.max("day").alias("last_day")).drop("stay"))
+
+
+def trips_abroad(posts: DataFrame) -> DataFrame:
+    """Trips from each home country to each other country: their number, the accounts making them, and their mean days.
+
+    An account's home is the country it posts from most.  Posts without a
+    country and posts dated before 2000 (clock errors) are left out.
+    """
+    dated = posts.filter((F.trim("country_name") != "") & (F.col("utc_time") >= MS_2000_01_01))
+    homes = user_home_country(dated).select("username", F.col("country_name").alias("home_country"))
+    trips = (_country_stays(dated).groupBy("username", F.col("country_name").alias("visited_country"))
+             .agg(F.count("*").alias("n"), F.sum(F.col("last_day") - F.col("first_day") + 1).alias("days"))
+             .join(homes, "username").filter("visited_country <> home_country"))
+    return trips.groupBy("home_country", "visited_country").agg(
+        F.sum("n").alias("n_trips"), F.count("*").alias("n_visitors"), (F.sum("days") / F.sum("n")).alias("mean_days"))

@@ -1,9 +1,10 @@
-"""Words that stand out: by day against the week before, and by city against all other cities."""
+"""What stands out: words of a day or a city, set phrases of a language, and days with crowds."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoscope.functions.clock import day_number
+from geoscope.functions.clock import day_number, local_millis
+from geoscope.functions.text import lowercase, tokenize
 from geoscope.operators.ranking import top_k_per_group
 from geoscope.operators.terms import document_terms, filter_terms, term_counts
 from geoscope.plans.reports import city_counts, us_cities
@@ -59,3 +60,51 @@ def distinctive_city_terms(posts: DataFrame, stop_words: DataFrame, country: str
     scored = apart.withColumn("score", log_likelihood_ratio([[here, size - here], [elsewhere, total - size - elsewhere]]))
     return top_k_per_group(scored, ["place_name"], "score", "term", k).select(
         "place_name", F.col("rank").cast("int").alias("rank"), "term", "n_posts", "n_elsewhere", "score")
+
+
+def common_phrases(posts: DataFrame, k: int = 100, min_users: int = 2) -> DataFrame:
+    """Per language, the k pairs of neighbouring words that stand together far more often than chance.
+
+    An account counts once for each phrase, so repeated posts add nothing.
+    Scores equal to six decimals rank by the words.
+    """
+    words = F.filter(tokenize(lowercase("tweet_text")), lambda t: t != "")
+    # The last word has no successor.
+    pairs = F.filter(F.arrays_zip(words.alias("first"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("second")), lambda p: p["second"].isNotNull())
+    uses = posts.select("language", "username", F.inline(F.array_distinct(pairs)).alias("first", "second")).distinct()
+    phrases = stored(uses.groupBy("language", "first", "second").agg(F.count("*").alias("n_users")), "phrases")
+    total = lambda name, *keys: phrases.groupBy("language", *keys).agg(F.sum("n_users").alias(name))
+    # Most pairs have one user; they only count in the totals.
+    candidates = (phrases.filter(F.col("n_users") >= min_users).join(total("n_first", "first"), ["language", "first"])
+                  .join(total("n_second", "second"), ["language", "second"]).join(total("n_all"), "language"))
+    both, first, second, every = (F.col(c) for c in ("n_users", "n_first", "n_second", "n_all"))
+    scored = (candidates.filter(both > first.cast("double") * second / every)
+              .withColumn("score", log_likelihood_ratio([[both, first - both], [second - both, every - first - second + both]])))
+    order = Window.partitionBy("language").orderBy(F.desc(F.round("score", 6)), "first", "second")
+    return (scored.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= k)
+            .select("language", "first", "second", "n_users", "score", F.col("position").cast("long").alias("position")))
+
+
+def local_events(posts: DataFrame, stop_words: DataFrame, weeks: int = 4, min_dates: int = 4, min_score: float = 3.0, min_len: int = 2) -> DataFrame:
+    """Places and local dates with far more people posting than on the same weekday in the weeks around, with their leading word.
+
+    Dates on which no place has posts don't count for comparison; a place
+    without posts on one that does counts as zero there.
+    """
+    place = ["country_name", "place_name"]
+    keys = [*place, "day"]
+    dated = posts.select(*place, day_number(local_millis()).cast("int").alias("day"), "username", "tweet_text").filter("day is not null")
+    crowds = stored(dated.select(*keys, "username").distinct().groupBy(*keys).agg(F.count("username").alias("n_users")), "crowds")
+    shifts = F.explode(F.array(*(F.lit(7 * w) for w in range(-weeks, weeks + 1) if w))).alias("shift")
+    around = lambda table, *columns: table.select("*", shifts).withColumn("day", F.col("day") + F.col("shift")).select(*columns)
+    # One row for each date.
+    dates = around(crowds.select("day").distinct(), "day").groupBy("day").agg(F.count("*").alias("n_dates")).filter(F.col("n_dates") >= min_dates)
+    nearby = around(crowds, *keys, F.lit(0).alias("n_users"), F.col("n_users").alias("n_around"))
+    usual = F.col("n_around") / F.col("n_dates")
+    events = stored(crowds.withColumn("n_around", F.lit(0)).unionByName(nearby).groupBy(*keys).agg(F.sum("n_users").alias("n_users"), F.sum("n_around").alias("n_around"))
+                    .filter("n_users > 0").join(dates, "day").withColumn("usual", usual)
+                    .withColumn("score", (F.col("n_users") - F.col("usual")) / F.sqrt(F.col("usual") + 1)).filter(F.col("score") > min_score), "events")
+    there = dated.join(events.select(*keys), keys, "left_semi")
+    words = term_counts(filter_terms(document_terms(there, [*keys, "username"]), stop_words, min_len).distinct(), keys)
+    leading = words.groupBy(*keys).agg(F.min(F.struct(-F.col("n"), F.col("term").alias("term")))["term"].alias("term"))
+    return events.join(leading, keys, "left").select(*place, F.date_from_unix_date("day").alias("local_date"), "n_users", "usual", "score", "term")

@@ -220,3 +220,11 @@ def test_classes_without_a_chance_are_not_scored(spark, monkeypatch):
     for r in classifier.top_places(posts, queries, 3).orderBy("query_id", "position").collect():
         found.setdefault(r.query_id, []).append((r.place_name, round(r.log_score, 9)))
     assert found == {q: b[:3] for q, b in best.items()}
+
+
+def test_evaluation_by_country_counts_rows_and_ties(spark):
+    train = [dict(utc_time=1000, country_name="A", place_name=p, tweet_text=t) for p, t in (("P", "sea sun"), ("Q", "hill"), ("R", "hill"), ("P", "Fog"))]
+    held_out = [("A", "P", "sea"), ("A", "P", "sea"), ("A", "Q", "hill"), ("A", "Q", "sun"), ("B", "R", "hill"), ("B", "R", "Fog"), ("B", "R", "unseen"), ("C", "P", " ")]
+    posts = make_posts(spark, train + [dict(utc_time=20_999, country_name=c, place_name=p, tweet_text=t) for c, p, t in held_out])
+    found = {tuple(r) for r in classifier.place_classifier_evaluation_by_country(posts).collect()}
+    assert found == {("A", 4, 4, 3, 0.75), ("B", 3, 1, 1, 1 / 3), ("C", 1, 0, 0, 0.0)}

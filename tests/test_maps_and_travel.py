@@ -76,3 +76,24 @@ def test_moves_link_days_and_ignore_repeats_and_arrival(spark):
     random.Random(1).shuffle(visits)
     posts = make_posts(spark, [dict(country_code="US", username=u, utc_time=t, place_name=p) for u, t, p in visits * 2])
     assert {tuple(r) for r in travel.city_flows(posts).collect()} == {("Z", "X", 1, 1), ("X", "Y", 2, 2), ("Y", "X", 1, 1), ("X", "Z", 1, 1)}
+
+
+def test_jumps_no_one_can_travel(spark):
+    hour = 3_600_000
+    spots = [("a", 0, 0.0, 0.0), ("a", hour, 0.0, 8.0), ("a", 2 * hour, 0.0, 18.0), ("a", 30 * hour, 0.0, 30.0), ("a", 30 * hour, 0.0, 30.5), ("a", 30 * hour, 5.0, 30.0),
+             ("b", 23 * hour, 10.0, 179.9), ("b", 24 * hour, 10.0, -179.9), ("b", 25 * hour, -50.0, 0.0), ("b", 24 * hour, None, 0.0), ("b", 24 * hour, 95.0, 0.0)]
+    random.Random(2).shuffle(spots)
+    posts = make_posts(spark, [dict(username=u, utc_time=t, latitude=a, longitude=o) for u, t, a, o in spots * 2])
+    found = {(r.username, r.from_utc_time // hour, r.to_utc_time // hour, r.from_longitude, r.to_longitude): r.distance_km for r in travel.implausible_travel(posts).collect()}
+    assert set(found) == {("a", 1, 2, 8.0, 18.0), ("a", 30, 30, 30.5, 30.0), ("b", 24, 25, -179.9, 0.0)}
+    assert abs(found["a", 1, 2, 8.0, 18.0] - _km((0, 8), (0, 18))) < 1e-6
+
+
+def test_trips_run_over_days_and_end_at_other_countries(spark):
+    day, start = 86_400_000, 11_000 * 86_400_000
+    stays = [(0, "H"), (0.1, "H"), (0.2, "A"), (1.5, "A"), (2.1, "A"), (2.2, "B"), (2.3, "A"), (2.4, "H"), (2.5, "A"), (5, "A"), (6, "H"), (7, "H"), (8, "H"), (9, "H"), (10, "H"), (11, " ")]
+    rows = [dict(username="u", utc_time=int(start + d * day), country_name=c) for d, c in stays] + [dict(username="u", utc_time=5, country_name="B")]
+    rows += [dict(username="v", utc_time=start, country_name=c) for c in ("A", "H", "H")]
+    random.Random(3).shuffle(rows)
+    # Days in A: 3 (dates 0 to 2), 1 and 4 by one account, 1 by the other.
+    assert {tuple(r) for r in travel.trips_abroad(make_posts(spark, rows)).collect()} == {("H", "A", 4, 2, 9 / 4), ("H", "B", 1, 1, 1.0)}

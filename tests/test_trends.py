@@ -33,3 +33,34 @@ def test_wordings_without_mentions_and_links(spark):
     rows = [("a", "Buy  NOW @you https://t.example/1"), ("b", "@me buy now"), ("b", "buy now http://x"), ("c", "now buy"), ("d", "now buy!"), ("a", "@x"), ("b", ""), ("e", "solo"), ("e", "solo")]
     posts = make_posts(spark, [dict(username=u, tweet_text=t, utc_time=i, country_name=u) for i, (u, t) in enumerate(rows)])
     assert [tuple(r) for r in quality.copied_texts(posts).collect()] == [("buy now", 3, 2, 2, 0, 2)]
+
+
+def test_cleaned_posts_stay_as_they_are(spark):
+    rows = [dict(place_name=" X", country_name="N", country_code="nn", latitude=1.0), dict(place_name="X", country_name="", country_code="NN", latitude=1.0),
+            dict(place_name="X ", country_name="N ", country_code="NN", latitude=1.0, place_type="City"), dict(place_name="Y", country_name="", country_code=""),
+            dict(place_name="Z", country_name="N", country_code="NN", utc_time=1_700_000_000), dict(place_name="Z", country_name="M", country_code="MM", latitude=99.0, longitude=5.0),
+            dict(place_name="Z", country_name=" ", country_code="NN", latitude=float("nan"))]
+    once = quality.clean_posts(make_posts(spark, rows))
+    found = {(r.place_name, r.country_name, r.country_code, r.utc_time, r.latitude, r.longitude): r.n_rows for r in once.collect()}
+    assert found == {("X", "N", "NN", 0, 1.0, 0.0): 3, ("Y", "", "", 0, None, None): 1, ("Z", "N", "NN", 1_700_000_000_000, None, None): 1,
+                     ("Z", "M", "MM", 0, None, None): 1, ("Z", "", "NN", 0, None, None): 1}
+    again = quality.clean_posts(once)
+    assert sorted(map(repr, again.drop("n_rows").collect())) == sorted(map(repr, once.drop("n_rows").collect()))
+
+
+def test_phrases_count_accounts_once(spark):
+    rows = [("a", "New  York is big"), ("a", "new york"), ("b", "new york so"), ("c", "is big new"), ("d", "so is"), ("d", ""), ("d", "   ")]
+    found = trends.common_phrases(make_posts(spark, [dict(username=u, tweet_text=t) for u, t in rows])).collect()
+    # Eight uses: new york 2, is big 2, york is, york so, big new, so is.
+    llr = 2 * (2 * math.log(2 * 8 / (2 * 2)) + 6 * math.log(6 * 8 / (6 * 6)))
+    assert [(r.first, r.second, r.n_users, r.position) for r in found] == [("is", "big", 2, 1), ("new", "york", 2, 2)]
+    assert all(r.score == pytest.approx(llr) for r in found)
+
+
+def test_crowds_stand_out_from_the_weeks_around(spark, mini_stops):
+    quiet = [dict(place_name="P", utc_time=d * DAY, username="u", tweet_text="hm") for d in (7, 14, 21, 28, 42)]
+    crowd = [dict(place_name="P", utc_time=35 * DAY - 1, timezone_offset=1, username=f"u{i}", tweet_text="the GOAL" if i else "the rain rain") for i in range(7)]
+    # Three comparison dates only.
+    early = [dict(place_name="Q", utc_time=0, username=f"u{i}") for i in range(9)]
+    found = trends.local_events(make_posts(spark, quiet + crowd * 2 + early[:1] + [dict(r, utc_time=70 * DAY) for r in early]), mini_stops).collect()
+    assert [(r.place_name, r.local_date.isoformat(), r.n_users, r.usual, r.term) for r in found] == [("P", "1970-02-05", 7, pytest.approx(5 / 5), "goal")]
