@@ -4,8 +4,9 @@ A window is a run of ten words of an item.  Hashing the window at every word of
 a corpus is needless: ten equal words hold, at one of every six positions, a
 whole five-word anchor.  So only every sixth anchor of a document is hashed and
 looked up in a broadcast table of item anchors; each hit is then verified word
-by word against the windows that hold the anchor.  Everything runs as built-in
-expressions.
+by word against the windows that hold the anchor.  Anchors too many to
+broadcast are joined by hash, and the finds go back to their texts.  Everything
+runs as built-in expressions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,20 @@ def item_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             .groupBy("window", "n").agg(F.sort_array(F.collect_set("item")).alias("items")))
 
 
+def _shuffled_finds(docs: DataFrame, probes: DataFrame, anchors: DataFrame) -> DataFrame:
+    """What a left join of ``probes`` with ``anchors`` finds, without moving a text's words with each of its probes.
+
+    Only positions and hashes meet the anchors.  The finds of a text are then
+    gathered and joined to it once.
+    """
+    finds = (probes.select("id", "text_key", "at", "len", "hash").filter("hash is not null").join(anchors, ["hash", "len"])
+             .groupBy("id", "text_key").agg(F.collect_set(F.struct("at", "len", "offset", "window", "items")).alias("finds"))
+             .withColumnsRenamed({"id": "found_id", "text_key": "found_key"}))
+    itself = docs.select("*", F.lit(-1).alias("at"), F.lit(0).alias("len"), *(F.lit(None).cast(anchors.schema[c].dataType).alias(c) for c in ("offset", "window", "items")))
+    found = docs.join(finds, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key")))
+    return itself.unionByName(found.select("id", "text_key", "w", F.inline("finds")))
+
+
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    size: int = WINDOW_WORDS) -> DataFrame:
     """Per document its words, the words inside any benchmark window, and the items found.
@@ -82,7 +97,11 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, id_col: str = "do
     itself = F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).alias("len"), F.lit(None).cast("long").alias("hash")))
     docs = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), text_words(F.col(text_col)).alias("w"))
     probes = docs.select("id", "text_key", "w", F.explode(F.concat(itself, *map(probes_of, lengths))).alias("p")).select("id", "text_key", "w", "p.*")
-    found = probes.join(broadcast_if_small(anchors.withColumnRenamed("n", "len"), _ANCHOR_BYTES, MAX_ANCHOR_BYTES), ["hash", "len"], "left")
+    n_anchors, anchors = anchors.count(), anchors.withColumnRenamed("n", "len")
+    if n_anchors * _ANCHOR_BYTES <= MAX_ANCHOR_BYTES:
+        found = probes.join(F.broadcast(anchors), ["hash", "len"], "left")
+    else:
+        found = _shuffled_finds(docs, probes, anchors)
     start = F.col("at") - F.col("offset")
     same = (start >= 0) & (_ascii_lower(_run(w, F.greatest(start, F.lit(0)), F.col("len"))) == F.col("window"))
     hit = F.when(same, F.sequence(start, start + F.col("len") - 1))

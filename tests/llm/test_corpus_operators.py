@@ -89,6 +89,32 @@ def test_benchmark_passages_are_found_word_by_word(spark, docs):
     assert decontaminate.benchmark_hits(docs, items.limit(0)).filter("size(items) > 0").count() == 0
 
 
+@pytest.mark.parametrize("broadcast_bytes", [decontaminate.MAX_ANCHOR_BYTES, 0])
+def test_benchmark_hits_equal_a_search_of_all_windows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontaminate, "MAX_ANCHOR_BYTES", broadcast_bytes)
+    rng = random.Random(6)
+    few = ["a", "B", "c1", "é", "É"]
+    # Few words make windows repeat, overlap and share anchors.
+    text = lambda n: "".join(rng.choice(few) + rng.choice([" ", ", ", "\n"]) for _ in range(n))
+    items = [(1, text(30)), (2, text(12)), (2, text(9)), (3, "É b"), (4, ""), (5, None), (6, "a")]
+    cut = lambda t: [w for w in re.split("[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w]
+    docs = [(i, text(rng.randrange(60))) for i in range(60)]
+    docs += [(i, text(20) + _capitals(items[i % 3][1]) + text(9)) for i in range(60, 90)] + [(None, items[0][1]), (None, items[0][1]), (7, None), (7, ""), (8, "é b É b")]
+    windows = {(tuple(w[i: i + 10]), str(k)) for k, t in items for w in [cut(t)] if w for i in range(max(1, len(w) - 9))}
+    want = []
+    for i, t in docs:
+        words, hit, found = cut(t), set(), set()
+        for window, item in windows:
+            for at in range(len(words) - len(window) + 1):
+                if tuple(words[at: at + len(window)]) == window:
+                    hit |= {*range(at, at + len(window))}
+                    found.add(item)
+        want.append((str(i), len(words), sorted(hit), sorted(found)))
+    rows = decontaminate.benchmark_hits(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.hit_words, r["items"]) for r in rows) == sorted(want)
+    assert any(len(h) > 25 for _, _, h, _ in want)
+
+
 def test_language_follows_text_and_falls_back_on_declarations(spark):
     rows = [("the house and the garden of the king " * 3, "en"), ("das haus und der garten des königs " * 3, "de")] * 20
     model = language_id.fit_trigrams(spark.createDataFrame(rows, "text string, lang string"))
