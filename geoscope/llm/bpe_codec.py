@@ -76,7 +76,8 @@ def encode_texts(texts: DataFrame, ranks_path: str, text_col: str = "text") -> D
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """``encoded`` with ``decoded``: the bytes that its packed ``token_ids`` stand for; null reads as no ids."""
+    """``encoded`` with ``decoded``: the bytes that its packed ``token_ids`` stand for; null reads as no ids, an earlier ``decoded`` is replaced."""
+    encoded = encoded.drop("decoded")
     names = encoded.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoscope.llm.tables import stored
+from geoscope.llm.tables import set_aside, stored
 from geoscope.llm.words import ALPHANUMERIC, text_slices
 
 # Bytes fall into so many symbols: blank, 26 letters, and classes of the bytes beyond ASCII.
@@ -130,11 +130,12 @@ def identify_languages(rows: DataFrame, model: Model, min_confidence: float = MI
     of the address.  Missing evidence (null) is left out.  A text without
     letters or in none of the languages is rejected: its language is null and
     its confidence 0.  The language is also null where the best one stays
-    below ``min_confidence``.
+    below ``min_confidence``.  Other columns are kept, but for those named as a
+    result.
     """
     langs = model[0]
+    rows, kept = set_aside(rows, ["text", "declared", "suffix", "host"], ["language", "confidence", "text_language"])
     if not langs:
-        kept = [c for c in rows.columns if c not in ("text", "declared", "suffix", "host")]
         return rows.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(None).cast("string").alias("text_language"))
     looks = F.array_position("evidence", F.array_max("evidence")).cast("int") - 1
     seen = stored(text_evidence(rows, model).withColumns({"looks": looks, "domain": F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)}), "text_evidence")
@@ -161,7 +162,6 @@ def identify_languages(rows: DataFrame, model: Model, min_confidence: float = MI
     names = F.array(*map(F.lit, langs))
     best = F.array_max("fused")
     confidence = F.when(F.col("fused").isNull(), 0.0).otherwise(1 / F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - best)))
-    kept = [c for c in rows.columns if c not in ("text", "declared", "suffix", "host")]
     return (seen.withColumn("fused", fused).withColumn("confidence", confidence)
             .select(*kept, F.when(F.col("confidence") >= min_confidence, F.get(names, F.array_position("fused", best).cast("int") - 1)).alias("language"),
                     "confidence", F.get(names, F.col("looks")).alias("text_language")))

@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoscope.llm.tables import stored
+from geoscope.llm.tables import set_aside, stored
 
 ALLOW, BLOCK = "allow", "block"
 # Host and path prefix, written together, with the verdict.
@@ -52,11 +52,13 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, max_training: i
 
     Addresses that a rule fits take its verdict and train the trees; the trees
     judge all others.  Where the rules give fewer than two kinds of verdict
-    there is nothing to learn, and addresses without a rule are allowed.
+    there is nothing to learn, and addresses without a rule are allowed.  A
+    null address has an empty host and path and is judged like any other.
+    Other columns are kept, but for those named as a result.
     """
     host, path = split_url(F.col("url"))
-    kept = [c for c in pages.columns if c not in ("url", "host", "path", "rule", "verdict")]
-    split = pages.select(*kept, "url", host.alias("host"), path.alias("path")).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    pages, kept = set_aside(pages, ["url"], ["host", "path", "rule", "verdict"])
+    split = pages.select("*", host.alias("host"), path.alias("path")).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     blocked = F.coalesce(F.col("rule").isin([r for r, v in rules.items() if v == BLOCK]), F.lit(False))
     rows = stored(lexical_features(split).withColumn("label", F.when(F.col("rule").isNotNull(), blocked.cast("double"))), "url_features")
 
@@ -65,9 +67,14 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, max_training: i
     if not 0 < counts.blocked < counts.n:
         return rows.select(*kept, "host", "path", "rule", by_rule.alias("verdict"))
     # How often each suffix is blocked, leaning on the overall share where it is rare.
+    # Labelled addresses see the share in the other half of them, so that no label explains itself.
     prior = counts.blocked / counts.n
-    suffixes = rows.groupBy("suffix").agg(((F.coalesce(F.sum("label"), F.lit(0.0)) + 20 * prior) / (F.count("label") + 20)).alias("suffix_blocked"))
-    ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.join(suffixes, "suffix"))
+    half = F.pmod(F.xxhash64("url", F.lit(1)), F.lit(2))
+    share_in = lambda *halves: ((F.coalesce(F.sum(F.when(half.isin(*halves), F.col("label"))), F.lit(0.0)) + 20 * prior)
+                                / (F.count(F.when(half.isin(*halves), F.col("label"))) + 20))
+    suffixes = rows.groupBy("suffix").agg(share_in(0, 1).alias("in_all"), share_in(0).alias("in_first"), share_in(1).alias("in_second"))
+    seen = F.when(F.col("label").isNull(), F.col("in_all")).when(half == 0, F.col("in_second")).otherwise(F.col("in_first"))
+    ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.join(suffixes, "suffix").withColumn("suffix_blocked", seen))
     share = min(1.0, max_training / counts.n)
     training = stored(ready.filter("label is not null").filter(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < int(share * (1 << 30))).select("features", "label"), "url_training")
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(training)

@@ -340,3 +340,17 @@ def test_empty_tables(spark):
                 lambda d: toxicity.score_toxicity(d, toxicity.fit_toxicity(spark.createDataFrame([], "text string, toxic int"))),
                 lambda d: url_filter.filter_urls(spark.createDataFrame([], "page_id long, url string"))):
         assert run(none).count() == 0
+
+
+def test_columns_with_names_of_inner_steps_are_kept(spark):
+    inner = ["looks", "domain", "evidence", "fused", "n_host", "label", "length", "suffix_blocked", "features", "in_all", "prediction", "a.b"]
+    with_columns = lambda rows, names: spark.createDataFrame([(*r, *(f"own {c}" for c in inner), "old") for r in rows], [*names, *inner, "language" if "text" in names else "verdict"])
+    model = language_id.fit_trigrams(spark.createDataFrame([("the house and the garden of the king " * 3, "en"), ("das haus und der garten des königs " * 3, "de")] * 20, "text string, lang string"))
+    texts = with_columns([("the king and the house", "en", "uk", "a.uk"), ("12", "de", "de", "b.de")], ["text", "declared", "suffix", "host"])
+    urls = with_columns([(u,) for u in ("http://x.org/", "http://b.com/de/1", "http://c.net/en")], ["url"])
+    for found, results in ((language_id.identify_languages(texts, model), ["language", "confidence", "text_language"]),
+                           (language_id.identify_languages(texts, language_id.fit_trigrams(texts.selectExpr("text", "language as lang").limit(0))), ["language", "confidence", "text_language"]),
+                           (url_filter.filter_urls(urls), ["host", "path", "rule", "verdict"])):
+        assert found.columns == [*inner, *results]
+        assert all(list(r)[: len(inner)] == [f"own {c}" for c in inner] and r[results[0]] != "old" and r[results[-1]] != "old" for r in found.collect())
+    assert language_id.identify_languages(texts.limit(0), model).count() == 0
