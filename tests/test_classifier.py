@@ -228,3 +228,26 @@ def test_evaluation_by_country_counts_rows_and_ties(spark):
     posts = make_posts(spark, train + [dict(utc_time=20_999, country_name=c, place_name=p, tweet_text=t) for c, p, t in held_out])
     found = {tuple(r) for r in classifier.place_classifier_evaluation_by_country(posts).collect()}
     assert found == {("A", 4, 4, 3, 0.75), ("B", 3, 1, 1, 1 / 3), ("C", 1, 0, 0, 0.0)}
+
+
+def test_pairs_of_queries_and_classes_are_not_stored(spark, monkeypatch):
+    posts = make_posts(spark, [dict(place_name=f"p{i}", tweet_text=f"sun {'sea' if i % 2 else 'hill'}") for i in range(60)])
+    queries = spark.createDataFrame([(i, "sun sea" if i % 2 else "hill sun") for i in range(80)], "query_id long, text string")
+    tables, stored = [], classifier.stored
+    monkeypatch.setattr(classifier, "stored", lambda df, job: tables.append(stored(df, job)) or tables[-1])
+    classifier.place_scores(posts, queries, best=1)
+    # Each query has 30 places that hold its words.
+    assert max(table.count() for table in tables) < 80 * 30 / 2
+
+
+def test_blocks_give_the_same_scores(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [dict(place_name=f"p{rng.randrange(20)}", tweet_text=" ".join(rng.choices("abcdefgh", k=4))) for _ in range(300)]
+    posts = make_posts(spark, rows)
+    queries = spark.createDataFrame([(i, " ".join(rng.choices("abcdefgh", k=1 + i % 4))) for i in range(50)], "query_id long, text string")
+    rounded = lambda df: sorted((r.query_id, r.place_name, round(r.log_score, 9)) for r in df.collect())
+    whole = rounded(classifier.place_scores(posts, queries))
+    monkeypatch.setattr(classifier, "BLOCK_ROWS", 40)
+    assert rounded(classifier.place_scores(posts, queries)) == whole
+    assert rounded(classifier.winners(classifier.place_scores(posts, queries, best=1))) == sorted(
+        (q, p, s) for q, p, s in whole if s == max(x for k, _, x in whole if k == q))
