@@ -74,9 +74,10 @@ def common_phrases(posts: DataFrame, k: int = 100, min_users: int = 2) -> DataFr
     uses = posts.select("language", "username", F.inline(F.array_distinct(pairs)).alias("first", "second")).distinct()
     phrases = stored(uses.groupBy("language", "first", "second").agg(F.count("*").alias("n_users")), "phrases")
     total = lambda name, *keys: phrases.groupBy("language", *keys).agg(F.sum("n_users").alias(name))
-    # Most pairs have one user; they only count in the totals.
+    # Most pairs have one user; they only count in the totals.  The last table has one row for each language;
+    # handing it to all tasks keeps a language's phrases from meeting in one.
     candidates = (phrases.filter(F.col("n_users") >= min_users).join(total("n_first", "first"), ["language", "first"])
-                  .join(total("n_second", "second"), ["language", "second"]).join(total("n_all"), "language"))
+                  .join(total("n_second", "second"), ["language", "second"]).join(F.broadcast(total("n_all")), "language"))
     both, first, second, every = (F.col(c) for c in ("n_users", "n_first", "n_second", "n_all"))
     scored = (candidates.filter(both > first.cast("double") * second / every)
               .withColumn("score", log_likelihood_ratio([[both, first - both], [second - both, every - first - second + both]])))

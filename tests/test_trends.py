@@ -1,6 +1,7 @@
 """Words that stand out, and copied wordings.  The posts are made up for these tests."""
 
 import math
+import re
 
 import pytest
 
@@ -64,3 +65,14 @@ def test_crowds_stand_out_from_the_weeks_around(spark, mini_stops):
     early = [dict(place_name="Q", utc_time=0, username=f"u{i}") for i in range(9)]
     found = trends.local_events(make_posts(spark, quiet + crowd * 2 + early[:1] + [dict(r, utc_time=70 * DAY) for r in early]), mini_stops).collect()
     assert [(r.place_name, r.local_date.isoformat(), r.n_users, r.usual, r.term) for r in found] == [("P", "1970-02-05", 7, pytest.approx(5 / 5), "goal")]
+
+
+def test_phrases_of_a_language_are_ranked_apart_first(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = trends.common_phrases(make_posts(spark, [dict(tweet_text="so is it")]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Only the languages' totals and the phrases that each task ranked first are dealt by language.
+    assert len(re.findall(r"hashpartitioning\(language#\d+, \d+\)", plan)) == 2
