@@ -1,7 +1,7 @@
 """The post archive: every post once, in one folder for each UTC date.
 
-A merge reads only the dates that the arriving posts bear, and rewrites only
-those for which one of them is new.  So a late post costs its own day, and
+A merge reads only the dates that the arriving posts bear, and adds files only
+to those for which one of them is new.  So a late post costs its own day, and
 merging a feed again, whole or in portions, changes nothing.  One merge runs
 at a time; stopped half-way, it is simply run again.
 """
@@ -16,6 +16,9 @@ from geoscope.sources.workdir import path_exists, stored
 
 ARCHIVE_SCHEMA = T.StructType([*POST_SCHEMA.fields, T.StructField("utc_date", T.DateType(), True)])
 
+# About as many posts of one date go to one file.
+POSTS_PER_FILE = 1_000_000
+
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archived posts with their ``utc_date``; a filter on it reads only those dates."""
@@ -29,21 +32,26 @@ def _of_dates(rows: DataFrame) -> Column:
     return listed | F.col("utc_date").isNull() if None in dates else listed
 
 
+def _digest() -> Column:
+    """SHA-256 of a whole post; nulls have a mark of their own, and negative zero counts as zero."""
+    value = lambda f: F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+    return F.unhex(F.sha2(F.to_json(F.struct(*(value(f).alias(f.name) for f in POST_SCHEMA.fields))), 256))
+
+
 def merge_posts(spark: SparkSession, archive: str, posts: DataFrame) -> None:
     """Adds the posts that the archive doesn't hold yet; creates the archive if there is none.
 
     Posts are the same if all their columns are equal, two nulls included.
+    Archived posts are compared by their digests and stay where they are.
     """
-    arriving = posts.select(*POST_COLUMNS, calendar_date(F.col("utc_time")).alias("utc_date"), F.lit(True).alias("is_new"))
-    exists = path_exists(spark, archive)
-    if exists:
+    arriving = posts.select(*POST_COLUMNS, calendar_date(F.col("utc_time")).alias("utc_date"))
+    if path_exists(spark, archive):
         arriving = stored(arriving, "arriving_posts")
-        arriving = arriving.union(read_archive(spark, archive).filter(_of_dates(arriving)).withColumn("is_new", F.lit(False)))
-    # The staged copy keeps the rewrite from reading the folders that it replaces.
-    merged = stored(arriving.groupBy(*POST_COLUMNS, "utc_date").agg(F.min("is_new").alias("is_new")), "merged_posts")
-    changed = merged.filter(_of_dates(merged.filter("is_new"))).drop("is_new")
-    if exists and changed.isEmpty():
-        return
-    # Rebalancing splits busy days over several files and packs quiet ones together.
-    (changed.hint("rebalance", "utc_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("utc_date").parquet(archive))
+        held = read_archive(spark, archive).filter(_of_dates(arriving)).select(_digest().alias("digest"))
+        arriving = stored(arriving.withColumn("digest", _digest()).join(held, "digest", "left_anti").drop("digest"), "new_posts")
+    # One row for each date.  Equal posts meet in one part of their date, so one shuffle serves to compare and to write them.
+    parts = arriving.groupBy(F.col("utc_date").alias("date")).agg(F.ceil(F.count("*") / POSTS_PER_FILE).alias("n_parts"))
+    dealt = arriving.join(F.broadcast(parts), F.col("utc_date").eqNullSafe(F.col("date"))).select(
+        *arriving.columns, F.pmod(F.xxhash64("utc_time", "username"), "n_parts").alias("part"))
+    (dealt.repartition("utc_date", "part").distinct().drop("part")
+     .write.mode("append").partitionBy("utc_date").parquet(archive))

@@ -50,3 +50,12 @@ def test_nulls_are_equal_and_posts_without_time_have_a_folder(spark, scratch):
         assert archive.read_archive(spark, f"{scratch}/a").count() == 3
     archive.merge_posts(spark, f"{scratch}/none", posts.limit(0))
     assert archive.read_archive(spark, f"{scratch}/none").count() == 0
+
+
+def test_archived_files_stay_when_posts_are_added_to_their_date(spark, scratch, monkeypatch):
+    monkeypatch.setattr(archive, "POSTS_PER_FILE", 2)
+    archive.merge_posts(spark, scratch + "/a", _posts(spark, (1, "a"), (1, "b"), (1, "a"), (1, "c")))
+    before = set(_files(scratch + "/a")["utc_date=1970-01-02"])
+    archive.merge_posts(spark, scratch + "/a", _posts(spark, (1, "late"), (1, "late"), (1, "a")))
+    assert before < set(_files(scratch + "/a")["utc_date=1970-01-02"])
+    assert _archived(spark, scratch + "/a") == [(1, "a"), (1, "b"), (1, "c"), (1, "late")]
