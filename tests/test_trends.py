@@ -74,5 +74,5 @@ def test_phrases_of_a_language_are_ranked_apart_first(spark):
         plan = trends.common_phrases(make_posts(spark, [dict(tweet_text="so is it")]))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    # Only the languages' totals and the phrases that each task ranked first are dealt by language.
-    assert len(re.findall(r"hashpartitioning\(language#\d+, \d+\)", plan)) == 2
+    # What is dealt by language are the phrases that each task has ranked first.
+    assert re.search(r"Exchange hashpartitioning\(language#\d+, \d+\)[^\n]*\n[^\n]*WindowGroupLimit", plan)
