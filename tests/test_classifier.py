@@ -251,3 +251,20 @@ def test_blocks_give_the_same_scores(spark, monkeypatch):
     assert rounded(classifier.place_scores(posts, queries)) == whole
     assert rounded(classifier.winners(classifier.place_scores(posts, queries, best=1))) == sorted(
         (q, p, s) for q, p, s in whole if s == max(x for k, _, x in whole if k == q))
+
+
+@pytest.mark.parametrize("broadcast_terms", [classifier.BROADCAST_TERMS, 0])
+def test_tokens_are_counted_before_they_are_shuffled(spark, monkeypatch, broadcast_terms):
+    monkeypatch.setattr(classifier, "BROADCAST_TERMS", broadcast_terms)
+    monkeypatch.setattr(classifier, "explode_place_terms", lambda posts, c: posts.select(c, "term"))
+    tokens = spark.createDataFrame([("p", "sun"), ("p", "sun"), ("q", "sun"), ("q", "sea")], "place_name string, term string")
+    words = spark.createDataFrame([("sun",), ("sun",), ("fog",)], "term string")
+    # Spark may find at run time that a vocabulary is larger than it had estimated.
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1b")
+    try:
+        counts = classifier.class_doc_freq(tokens, vocabulary=words)
+        assert {tuple(r) for r in counts.select("place_name", "term", "doc_freq").collect()} == {("p", "sun", 2), ("q", "sun", 1)}
+        joined = counts._jdf.queryExecution().optimizedPlan().toString()
+        assert "rightHint=(strategy=broadcast)" in joined or "Aggregate" not in joined
+    finally:
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
