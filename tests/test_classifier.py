@@ -253,6 +253,16 @@ def test_blocks_give_the_same_scores(spark, monkeypatch):
         (q, p, s) for q, p, s in whole if s == max(x for k, _, x in whole if k == q))
 
 
+def test_blocks_are_shuffled_once_however_many_they_meet(spark, monkeypatch):
+    posts = make_posts(spark, [dict(place_name=f"p{i}", tweet_text=f"sun w{i}") for i in range(60)])
+    queries = spark.createDataFrame([(i, f"sun w{i}") for i in range(60)], "query_id long, text string")
+    monkeypatch.setattr(classifier, "BLOCK_ROWS", 30)
+    scores = classifier.place_scores(posts, queries, best=1)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "CoGroup" not in plan
+    assert scores.count() == 60
+
+
 @pytest.mark.parametrize("broadcast_terms", [classifier.BROADCAST_TERMS, 0])
 def test_tokens_are_counted_before_they_are_shuffled(spark, monkeypatch, broadcast_terms):
     monkeypatch.setattr(classifier, "BROADCAST_TERMS", broadcast_terms)
