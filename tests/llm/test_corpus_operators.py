@@ -310,17 +310,27 @@ def test_copies_unlike_the_first_text_are_connected_with_each_other(spark):
     assert group == {i: i % 3 for i in range(12)}
 
 
+def test_texts_that_share_no_first_text_are_compared_too(spark, monkeypatch):
+    """Passages are found even where the first and last text of each group are none of their holders."""
+    passages = [_text(60) for _ in range(10)]
+    rows = [(i, " ".join([_text(30), passages[i % 10], _text(30)])) for i in range(30)]
+    first = passage_dedup.meeting_texts
+    monkeypatch.setattr(passage_dedup, "meeting_texts", lambda windows, width: first(windows, width).limit(0))
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {frozenset((r.doc_id, r.match_id)) for r in found} == {frozenset(p) for p in combinations(range(30), 2) if p[0] % 10 == p[1] % 10}
+
+
 def test_nearly_all_similar_passages_are_found(spark):
     """Against comparing all stretches of 50 words of all texts."""
-    passages = [_text(56) for _ in range(40)]
-    rows = [(i, " ".join([_text(30), _edited(passages[i % 40], i // 40), _text(30)])) for i in range(120)]
+    passages = [_text(56) for _ in range(50)]
+    rows = [(i, " ".join([_text(30), _edited(passages[i % 50], i // 50), _text(30)])) for i in range(150)]
     sets = []
     for _, text in rows:
         words = text.split(" ")
         sets.append([{tuple(words[j: j + 5]) for j in range(k, k + 46)} for k in range(len(words) - 49)])
-    holders = {i for i, j in combinations(range(120), 2) if i % 40 == j % 40 and any(len(x & y) >= 0.75 * len(x | y) for x in sets[i] for y in sets[j]) for i in (i, j)}
+    holders = {i for i, j in combinations(range(150), 2) if i % 50 == j % 50 and any(len(x & y) >= 0.75 * len(x | y) for x in sets[i] for y in sets[j]) for i in (i, j)}
     found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert all(r.doc_id % 40 == r.match_id % 40 for r in found)
+    assert all(r.doc_id % 50 == r.match_id % 50 for r in found)
     assert len(holders & {i for r in found for i in (r.doc_id, r.match_id)}) >= 0.9 * len(holders) > 90
 
 
