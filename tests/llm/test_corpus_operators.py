@@ -5,7 +5,7 @@ import os
 import random
 import re
 import time
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -320,6 +320,31 @@ def test_texts_that_share_no_first_text_are_compared_too(spark, monkeypatch):
     assert {frozenset((r.doc_id, r.match_id)) for r in found} == {frozenset(p) for p in combinations(range(30), 2) if p[0] % 10 == p[1] % 10}
 
 
+def test_texts_with_only_a_phrase_in_common_are_not_read_again(spark, monkeypatch):
+    phrase, inner, pairs = _text(30), passage_dedup.unconnected_texts, []
+
+    def recorded(*args):
+        pairs.append(inner(*args))
+        return pairs[-1]
+
+    monkeypatch.setattr(passage_dedup, "unconnected_texts", recorded)
+    rows = [(i, " ".join([_text(60), phrase, _text(60)])) for i in range(60)]
+    assert passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert pairs and all(p.isEmpty() for p in pairs)
+
+
+def test_passages_of_one_repeated_word_are_found():
+    own, other = (next(passage_dedup._shingles(pa.array([" ".join([_text(n), *["again"] * 60, _text(30)])]))) for n in (70, 90))
+    assert [x for *_, x in passage_dedup.common_passages(own, other, 46)] == [1.0]
+
+
+def test_different_shingles_are_counted_in_every_stretch():
+    rng = np.random.default_rng(1)
+    for n, kinds in product((0, 1, 7, 8, 9, 60), (2, 9, 1000)):
+        hashes = rng.integers(0, kinds, n)
+        assert passage_dedup.different_shingles(hashes, 8).tolist() == [len(set(hashes[i: i + 8].tolist())) for i in range(n - 7)]
+
+
 def test_nearly_all_similar_passages_are_found(spark):
     """Against comparing all stretches of 50 words of all texts."""
     passages = [_text(56) for _ in range(50)]
